@@ -1,16 +1,22 @@
 """Skew-aware edge layout shared by the iterative operators.
 
 Iterative jobs join a vertex-sized table (ranks, a frontier) with the edges on
-one endpoint every round. The edges are therefore shuffled once, into
-partitions keyed by ``(key, salt)``, and kept; each round only the
-vertex-sized side moves. A key with more rows than one partition's fair share
-(the hub authors) is split over several salts by a hash of the other
-endpoint, and its vertex row is copied once per salt, so no task holds a hub's
-whole neighbourhood.
-
-The table of split keys has fewer rows than there are partitions (each split
-key holds more than ``1/partitions`` of all rows), so broadcasting it is safe
-at any data size.
+one endpoint every round. The edges are therefore shuffled once and kept, in
+two parts:
+
+- ``plain``: edges of ordinary keys, hash-partitioned by ``key``. A vertex
+  table that comes out of a group-by on the same id with the same number of
+  partitions is already partitioned the same way, so joining it needs no
+  shuffle at all.
+- ``hot``: edges of keys holding more than one partition's fair share of the
+  rows (the hub authors). They are split over several salts by a hash of the
+  other endpoint and partitioned by ``(key, salt)``; only the few vertex rows
+  of hot keys are copied once per salt and shuffled, so no task holds a hub's
+  whole neighbourhood.
+
+The table of hot keys has fewer rows than there are partitions (each holds
+more than ``1/partitions`` of all rows), so broadcasting it is safe at any
+data size.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -27,35 +33,46 @@ SALT = "_salt"
 
 @dataclass
 class EdgeLayout:
-    """Edges partitioned by ``(key, _salt)`` with the split keys beside them.
+    """Edges kept by ``key``: ``plain`` and ``hot`` parts plus the hot keys.
 
-    ``edges`` has columns ``key``, ``_salt``, ``other`` and the aggregated
-    edge values; ``split`` has ``_hk`` (key), ``_nsalt`` and ``_hdeg`` (rows).
+    Both parts have columns ``key``, ``other``, the aggregated edge values,
+    and ``_deg`` (rows with that key) when built ``with_degree``; ``hot`` also
+    has ``_salt``. ``split`` has ``_hk`` (key), ``_nsalt`` and ``_hdeg``.
     """
 
-    edges: DataFrame
+    plain: DataFrame
+    hot: DataFrame
     split: DataFrame
     key: str
     other: str
     partitions: int
+    rows: int = 0
 
-    def fan_out(self, df: DataFrame, id_col: str) -> DataFrame:
-        """Copy each row once per salt of its vertex (``id_col``), adding ``_salt``."""
-        j = df.join(F.broadcast(self.split.select("_hk", "_nsalt")), F.col(id_col) == F.col("_hk"), "left")
-        salts = F.sequence(F.lit(0), F.coalesce(F.col("_nsalt"), F.lit(1)) - 1)
-        return j.withColumn(SALT, F.explode(salts)).drop("_hk", "_nsalt")
+    @property
+    def edges(self) -> DataFrame:
+        """All kept edge rows (without the salt)."""
+        return self.plain.unionByName(self.hot.drop(SALT))
 
     def join_on_key(self, df: DataFrame, id_col: str, how: str = "inner") -> DataFrame:
-        """Join vertex rows to their edges on ``key``; only ``df`` is shuffled."""
-        side = self.fan_out(df, id_col).withColumnRenamed(SALT, "_vsalt")
-        cond = (F.col(self.key) == F.col(id_col)) & (F.col(SALT) == F.col("_vsalt"))
+        """Join vertex rows to their edges on ``key``; the edges never move.
+
+        ``how="left"`` keeps every edge row (vertex columns null when absent).
+        """
+        hot_rows = df.join(F.broadcast(self.split.select("_hk", "_nsalt")), F.col(id_col) == F.col("_hk"), "inner")
+        fanned = hot_rows.withColumn("_vsalt", F.explode(F.sequence(F.lit(0), F.col("_nsalt") - 1))).drop("_hk", "_nsalt")
         if how == "inner":
-            return side.join(self.edges, cond, "inner").drop("_vsalt")
-        # the edge side is preserved
-        return self.edges.join(side, cond, "left").drop("_vsalt")
+            a = df.join(self.plain, F.col(id_col) == F.col(self.key), "inner")
+            b = fanned.join(self.hot, (F.col(id_col) == F.col(self.key)) & (F.col("_vsalt") == F.col(SALT)), "inner")
+        elif how == "left":
+            a = self.plain.join(df, F.col(self.key) == F.col(id_col), "left")
+            b = self.hot.join(fanned, (F.col(self.key) == F.col(id_col)) & (F.col(SALT) == F.col("_vsalt")), "left")
+        else:
+            raise ValueError("how must be 'inner' or 'left'")
+        return a.unionByName(b.drop(SALT, "_vsalt"))
 
     def unpersist(self) -> None:
-        self.edges.unpersist()
+        self.plain.unpersist()
+        self.hot.unpersist()
         self.split.unpersist()
 
 
@@ -65,17 +82,15 @@ def build_layout(
     other: str,
     partitions: int,
     aggs: dict[str, Column] | None = None,
+    with_degree: bool = False,
     min_split_rows: int = 1,
-    finish=None,
     level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
 ) -> EdgeLayout:
-    """Shuffle the edges once into ``(key, salt)`` partitions and keep them.
+    """Shuffle the edges once into the kept layout.
 
-    With ``aggs``, parallel edges of one ``(key, other)`` pair are merged into
-    one row of those aggregates (in the same shuffle); otherwise every edge row
-    stays. ``_hdeg`` (rows of a split key) is available to ``aggs`` as the
-    key's total row count. ``finish`` may add columns computed within a
-    ``(key, _salt)`` partition before the layout is kept.
+    With ``aggs``, parallel edges of one ``(key, other)`` pair become one row
+    of those aggregates (in the same shuffle); otherwise every edge row stays.
+    ``with_degree`` adds ``_deg``, the number of edge rows with that key.
     """
     deg = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = deg.agg(F.sum("_n")).first()[0] or 0
@@ -89,19 +104,31 @@ def build_layout(
         )
         .persist(level)
     )
-    # Fewer split keys than partitions: each holds more than total/partitions rows.
+    # Fewer hot keys than partitions: each holds more than total/partitions rows.
     split.count()
     e = edges.join(F.broadcast(split), F.col(key) == F.col("_hk"), "left")
-    salt = F.when(F.col("_nsalt").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(F.col(other)), F.col("_nsalt")).cast("int")
-    )
-    e = e.withColumn(SALT, salt).repartition(partitions, F.col(key), F.col(SALT))
+    aggs = dict(aggs or {})
+    if with_degree:
+        aggs["_rows"] = F.count(F.lit(1))
+
+    plain = e.filter(F.col("_hk").isNull()).drop("_hk", "_nsalt", "_hdeg").repartition(partitions, F.col(key))
     if aggs:
-        e = e.groupBy(key, SALT, other).agg(*[c.alias(n) for n, c in aggs.items()])
+        plain = plain.groupBy(key, other).agg(*[c.alias(n) for n, c in aggs.items()])
+    if with_degree:
+        plain = plain.withColumn("_deg", F.sum("_rows").over(Window.partitionBy(key))).drop("_rows")
     else:
-        e = e.drop("_hk", "_nsalt", "_hdeg")
-    if finish is not None:
-        e = finish(e)
-    e = e.persist(level)
-    e.count()
-    return EdgeLayout(edges=e, split=split, key=key, other=other, partitions=partitions)
+        plain = plain.sortWithinPartitions(key)
+
+    salt = F.pmod(F.xxhash64(F.col(other)), F.col("_nsalt")).cast("int")
+    hot = e.filter(F.col("_hk").isNotNull()).withColumn(SALT, salt).repartition(partitions, F.col(key), F.col(SALT))
+    if aggs:
+        hot = hot.groupBy(key, SALT, other).agg(*[c.alias(n) for n, c in aggs.items()], F.max("_hdeg").alias("_hdeg"))
+    if with_degree:
+        hot = hot.withColumn("_deg", F.col("_hdeg")).drop("_rows")
+    hot = hot.drop("_hk", "_nsalt", "_hdeg").sortWithinPartitions(key, SALT)
+
+    plain = plain.persist(level)
+    hot = hot.persist(level)
+    plain.count()
+    hot.count()
+    return EdgeLayout(plain=plain, hot=hot, split=split, key=key, other=other, partitions=partitions, rows=total)

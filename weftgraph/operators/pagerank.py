@@ -17,31 +17,31 @@ job resume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.operators.graph import Graph
-from weftgraph.operators.layout import SALT, EdgeLayout, build_layout
+from weftgraph.operators.layout import EdgeLayout, build_layout
 from weftgraph.operators.rounds import RoundStore
-from weftgraph.session import run_dir, shuffle_partitions
+from weftgraph.session import ensure_checkpoint_dir, run_dir, shuffle_partitions
 
 
-def rank_layout(edges: DataFrame, partitions: int) -> EdgeLayout:
-    """Edges by source with ``share = multiplicity / outdeg(src)``."""
-
-    def with_share(e: DataFrame) -> DataFrame:
-        w = Window.partitionBy("src", SALT)
-        outdeg = F.coalesce(F.col("_hdeg"), F.sum("mult").over(w))
-        return e.withColumn("share", F.col("mult") / outdeg).select("src", SALT, "dst", "share")
-
-    return build_layout(
+def rank_layout(edges: DataFrame, partitions: int, min_split_rows: int = 1) -> EdgeLayout:
+    """Edges by source, parallel edges merged, with ``share = multiplicity / outdeg(src)``."""
+    lay = build_layout(
         edges.select("src", "dst"),
         key="src",
         other="dst",
         partitions=partitions,
-        aggs={"mult": F.count(F.lit(1)), "_hdeg": F.max("_hdeg")},
-        finish=with_share,
+        aggs={"mult": F.count(F.lit(1))},
+        with_degree=True,
+        min_split_rows=min_split_rows,
     )
+    return lay
+
+
+def _share():
+    return F.col("mult") / F.col("_deg")
 
 
 def pagerank(
@@ -62,6 +62,7 @@ def pagerank(
     the latest of them.
     """
     spark = graph.edges.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = partitions or shuffle_partitions(spark)
     initial = reset if initial_rank is None else float(initial_rank)
     store = RoundStore(
@@ -74,20 +75,27 @@ def pagerank(
     start = store.latest() or 0
     if start:
         ranks = store.load(start, "ranks")
-    for i in range(start, iterations):
+    # Without edges every vertex is at the reset value after the first round.
+    rounds = range(start, iterations) if layout.rows else range(0)
+    for i in rounds:
         default = initial if i == 0 else reset
         if ranks is None:
-            contrib = layout.edges.select("dst", (F.col("share") * F.lit(default)).alias("c"))
+            contrib = layout.edges.select("dst", (_share() * F.lit(default)).alias("c"))
         else:
             joined = layout.join_on_key(ranks, "id", how="left")
-            contrib = joined.select("dst", (F.coalesce("rank", F.lit(default)) * F.col("share")).alias("c"))
+            contrib = joined.select("dst", (F.coalesce("rank", F.lit(default)) * _share()).alias("c"))
         ranks = contrib.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("rank")
         )
+        # The rank table feeds both parts of the next join: keep it (with its
+        # partitioning) rather than recompute it, and save it now and then.
+        ranks = ranks.checkpoint(eager=True)
         done = i + 1
         if done % save_every == 0 or done == iterations:
-            ranks = store.save(done, {"ranks": ranks})["ranks"]
+            store.save(done, {"ranks": ranks})
     final_default = initial if iterations == 0 else reset
+    if ranks is None and layout.rows and start:
+        final_default = reset
     out = graph.vertex_ids()
     if ranks is None:
         out = out.withColumn("rank", F.lit(final_default))
@@ -133,13 +141,13 @@ def pagerank_until_converged(
         if k == 0:
             if not reset > tol:
                 break
-            msgs = layout.edges.select("dst", (F.col("share") * F.lit(reset)).alias("m"))
+            msgs = layout.edges.select("dst", (_share() * F.lit(reset)).alias("m"))
         else:
             senders = deltas[-1].filter(F.col("delta") > F.lit(tol))
             if senders.isEmpty():
                 break
             joined = layout.join_on_key(senders, "id", how="inner")
-            msgs = joined.select("dst", (F.col("delta") * F.col("share")).alias("m"))
+            msgs = joined.select("dst", (F.col("delta") * _share()).alias("m"))
         new = msgs.groupBy(F.col("dst").alias("id")).agg((F.lit(1.0 - reset) * F.sum("m")).alias("delta"))
         k += 1
         deltas.append(store.save(k, {"delta": new}, keep=10**9)["delta"])
