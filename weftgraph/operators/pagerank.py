@@ -94,8 +94,6 @@ def pagerank(
         if done % save_every == 0 or done == iterations:
             store.save(done, {"ranks": ranks})
     final_default = initial if iterations == 0 else reset
-    if ranks is None and layout.rows and start:
-        final_default = reset
     out = graph.vertex_ids()
     if ranks is None:
         out = out.withColumn("rank", F.lit(final_default))
