@@ -4,10 +4,9 @@ Iterative jobs join a vertex-sized table (ranks, a frontier) with the edges on
 one endpoint every round. The edges are therefore shuffled once and kept, in
 two parts:
 
-- ``plain``: edges of ordinary keys, hash-partitioned by ``key``. A vertex
-  table that comes out of a group-by on the same id with the same number of
-  partitions is already partitioned the same way, so joining it needs no
-  shuffle at all.
+- ``plain``: edges of ordinary keys, hash-partitioned by ``key`` and kept.
+  Joining a vertex table shuffles only the vertex table, which is built into
+  a hash table per partition.
 - ``hot``: edges of keys holding more than one partition's fair share of the
   rows (the hub authors). They are split over several salts by a hash of the
   other endpoint and partitioned by ``(key, salt)``; only the few vertex rows
@@ -53,18 +52,25 @@ class EdgeLayout:
         """All kept edge rows (without the salt)."""
         return self.plain.unionByName(self.hot.drop(SALT))
 
-    def join_on_key(self, df: DataFrame, id_col: str, how: str = "inner") -> DataFrame:
+    def join_on_key(self, df: DataFrame, id_col: str, how: str = "inner", one_row_per_id: bool = False) -> DataFrame:
         """Join vertex rows to their edges on ``key``; the edges never move.
 
         ``how="left"`` keeps every edge row (vertex columns null when absent).
+        With ``one_row_per_id`` the copies of hot-key rows number at most
+        about twice the partition count, so they are broadcast.
         """
         hot_rows = df.join(F.broadcast(self.split.select("_hk", "_nsalt")), F.col(id_col) == F.col("_hk"), "inner")
         fanned = hot_rows.withColumn("_vsalt", F.explode(F.sequence(F.lit(0), F.col("_nsalt") - 1))).drop("_hk", "_nsalt")
+        if one_row_per_id:
+            fanned = F.broadcast(fanned)
+        # The vertex side is the hash-join build side: one partition of it
+        # holds about 1/partitions of the vertices.
+        side = df.hint("shuffle_hash")
         if how == "inner":
-            a = df.join(self.plain, F.col(id_col) == F.col(self.key), "inner")
-            b = fanned.join(self.hot, (F.col(id_col) == F.col(self.key)) & (F.col("_vsalt") == F.col(SALT)), "inner")
+            a = self.plain.join(side, F.col(self.key) == F.col(id_col), "inner")
+            b = self.hot.join(fanned, (F.col(self.key) == F.col(id_col)) & (F.col(SALT) == F.col("_vsalt")), "inner")
         elif how == "left":
-            a = self.plain.join(df, F.col(self.key) == F.col(id_col), "left")
+            a = self.plain.join(side, F.col(self.key) == F.col(id_col), "left")
             b = self.hot.join(fanned, (F.col(self.key) == F.col(id_col)) & (F.col(SALT) == F.col("_vsalt")), "left")
         else:
             raise ValueError("how must be 'inner' or 'left'")

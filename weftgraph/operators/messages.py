@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import build_layout
+from weftgraph.operators.rounds import cut_lineage
 from weftgraph.session import ensure_checkpoint_dir, shuffle_partitions
 
 Send = Callable[[Column, Column, Column], Column]
@@ -67,12 +68,12 @@ def propagate(
     eattrs = [c for c in edges.columns if c not in ("src", "dst")]
     layout = build_layout(edges, key="src", other="dst", partitions=parts)
     v = vertices.select("id", update(F.col("state"), initial_msg).alias("state"), F.lit(True).alias("_active"))
-    v = v.repartition(parts, "id").checkpoint(eager=True)
+    v = cut_lineage(v.repartition(parts, "id"))
     rounds = 0
     while max_iter is None or rounds < max_iter:
         senders = v.filter(F.col("_active")) if active == "out" else v
         s = senders.select(F.col("id").alias("_sid"), F.struct("id", "state").alias("_src"), F.col("_active").alias("_sa"))
-        out = layout.join_on_key(s, "_sid", "inner")
+        out = layout.join_on_key(s, "_sid", "inner", one_row_per_id=True)
         d = v.select(F.col("id").alias("_did"), F.struct("id", "state").alias("_dst"), F.col("_active").alias("_da"))
         trip = out.join(d, F.col("dst") == F.col("_did"))
         if active == "either":
@@ -86,11 +87,13 @@ def propagate(
         )
         j = v.join(msgs, "id", "left")
         got = F.col("msg").isNotNull()
-        v = j.select(
-            "id",
-            F.when(got, update(F.col("state"), F.col("msg"))).otherwise(F.col("state")).alias("state"),
-            got.alias("_active"),
-        ).checkpoint(eager=True)
+        v = cut_lineage(
+            j.select(
+                "id",
+                F.when(got, update(F.col("state"), F.col("msg"))).otherwise(F.col("state")).alias("state"),
+                got.alias("_active"),
+            )
+        )
         rounds += 1
         if v.filter(F.col("_active")).isEmpty():
             break

@@ -9,7 +9,7 @@ normalised unless asked.
 
 Scale notes: the edges are shuffled once into a salted layout keyed by source
 (parallel edges merged into one row with a multiplicity), and each round only
-the rank table moves. Ranks are kept only for vertices with in-edges; every
+the rank table and the partially aggregated sums move. Ranks are kept only for vertices with in-edges; every
 other vertex is at ``reset`` after the first round, so it needs no row. Rounds
 are saved under the shared folder, which cuts the lineage and lets a stopped
 job resume.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import EdgeLayout, build_layout
-from weftgraph.operators.rounds import RoundStore
+from weftgraph.operators.rounds import RoundStore, cut_lineage
 from weftgraph.session import ensure_checkpoint_dir, run_dir, shuffle_partitions
 
 
@@ -82,14 +82,14 @@ def pagerank(
         if ranks is None:
             contrib = layout.edges.select("dst", (_share() * F.lit(default)).alias("c"))
         else:
-            joined = layout.join_on_key(ranks, "id", how="left")
+            joined = layout.join_on_key(ranks, "id", how="left", one_row_per_id=True)
             contrib = joined.select("dst", (F.coalesce("rank", F.lit(default)) * _share()).alias("c"))
         ranks = contrib.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("rank")
         )
         # The rank table feeds both parts of the next join: keep it (with its
         # partitioning) rather than recompute it, and save it now and then.
-        ranks = ranks.checkpoint(eager=True)
+        ranks = cut_lineage(ranks)
         done = i + 1
         if done % save_every == 0 or done == iterations:
             store.save(done, {"ranks": ranks})
@@ -144,7 +144,7 @@ def pagerank_until_converged(
             senders = deltas[-1].filter(F.col("delta") > F.lit(tol))
             if senders.isEmpty():
                 break
-            joined = layout.join_on_key(senders, "id", how="inner")
+            joined = layout.join_on_key(senders, "id", how="inner", one_row_per_id=True)
             msgs = joined.select("dst", (F.col("delta") * _share()).alias("m"))
         new = msgs.groupBy(F.col("dst").alias("id")).agg((F.lit(1.0 - reset) * F.sum("m")).alias("delta"))
         k += 1

@@ -10,9 +10,9 @@ send along their out-edges.
 
 Scale notes: the edges are shuffled once into the salted layout, keyed by the
 endpoint the frontier leaves from; the label table holds one row per
-``(group, vertex)`` and keeps its hash partitioning across rounds
-(``checkpoint`` in the shared folder keeps it), so each round shuffles only
-the frontier and its candidate labels. Rounds are also saved as tables so a
+``(group, vertex)`` and is checkpointed in the shared folder every round, so
+each round shuffles only vertex-sized data: the frontier, the candidate
+labels (merged per vertex before they move) and the label table. Rounds are also saved as tables so a
 stopped job can resume. No path or frontier is collected to the driver; the
 driver only learns how many labels changed.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import EdgeLayout, build_layout
-from weftgraph.operators.rounds import RoundStore
+from weftgraph.operators.rounds import RoundStore, cut_lineage
 from weftgraph.session import ensure_checkpoint_dir, run_dir, shuffle_partitions
 
 INF = float("inf")
@@ -89,14 +89,14 @@ def _relax(
         if with_path:
             cols["path"] = F.when(seeded, F.array(F.col("id"))).cast(T.ArrayType(T.LongType()))
         state = state.withColumns(cols).select(*keys, *labels, "round")
-    state = state.repartition(partitions, *keys).checkpoint(eager=True)
+    state = cut_lineage(state.repartition(partitions, *keys))
     r = start
     while max_rounds is None or r < max_rounds:
         r += 1
         frontier = state.filter(F.col("round") == r - 1).select(
             *([group] if group else []), F.col("id").alias("_from"), *labels
         )
-        cand = layout.join_on_key(frontier, "_from", "inner")
+        cand = layout.join_on_key(frontier, "_from", "inner", one_row_per_id=group is None)
         new = {
             "dist": F.col("dist") + F.col("w"),
             "hops": F.col("hops") + 1,
@@ -124,7 +124,7 @@ def _relax(
             # hops follows the chosen distance; with unit weights it equals it
             upd["hops"] = F.when(better, F.col("_n_hops")).otherwise(F.col("hops"))
         upd["round"] = F.when(better, F.lit(r)).otherwise(F.col("round"))
-        state = j.select(*keys, *[c.alias(n) for n, c in upd.items()]).checkpoint(eager=True)
+        state = cut_lineage(j.select(*keys, *[c.alias(n) for n, c in upd.items()]))
         changed = state.filter(F.col("round") == r)
         if with_path:
             stats = changed.agg(
@@ -265,7 +265,7 @@ def transitive_closure(edges: DataFrame, partitions: int | None = None) -> DataF
     parts = partitions or shuffle_partitions(spark)
     layout = path_layout(edges, parts, weight=None)
     known: list[DataFrame] = []
-    new = edges.select("src", "dst").distinct().repartition(parts, "src", "dst").checkpoint(eager=True)
+    new = cut_lineage(edges.select("src", "dst").distinct().repartition(parts, "src", "dst"))
     while not new.isEmpty():
         known.append(new)
         step = layout.join_on_key(new.select(F.col("src").alias("_a"), F.col("dst").alias("_via")), "_via")
@@ -273,7 +273,7 @@ def transitive_closure(edges: DataFrame, partitions: int | None = None) -> DataF
         cand = cand.repartition(parts, "src", "dst")
         for old in known:
             cand = cand.join(old, ["src", "dst"], "left_anti")
-        new = cand.checkpoint(eager=True)
+        new = cut_lineage(cand)
     layout.unpersist()
     out = known[0] if known else edges.select("src", "dst").limit(0)
     for d in known[1:]:

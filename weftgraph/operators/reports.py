@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftgraph.functions.formatting import decimal_text
+from weftgraph.operators.rounds import cut_lineage
 from weftgraph.session import ensure_checkpoint_dir
 
 
@@ -52,11 +53,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position"
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Every row with its position 1.. in ``order``, computed across partitions."""
     ensure_checkpoint_dir(df.sparkSession)
-    ranked = (
+    ranked = cut_lineage(
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -83,3 +83,17 @@ class RoundStore:
             return "\n".join(lines)
         finally:
             stream.close()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in Spark's checkpoint folder, keeping its partitioning.
+
+    The rows are cached first so that writing the checkpoint does not compute
+    them a second time; the cache is released once the files are written.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
