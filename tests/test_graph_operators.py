@@ -200,3 +200,39 @@ def test_degrees_and_triplets(spark):
     t = g.triplets().select("src.name", "edge.weight", "dst.name").collect()
     assert sorted(tuple(r) for r in t) == sorted([("a", 1, "b"), ("a", 1, "b"), ("b", None, ""), ("", 4, "")])
     assert symmetrize(e).count() == 8
+
+
+def test_aggregate_messages_and_vertex_updates(spark):
+    from weftgraph.operators.messages import aggregate_messages
+
+    v = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0)], "id long, x double")
+    e = spark.createDataFrame([(1, 2, 10), (3, 2, 20), (1, 3, 5), (2, 2, 1)], "src long, dst long, weight long")
+    g = Graph(v, e)
+    sums = aggregate_messages(g, lambda s, ed, d: s["x"] * ed["weight"], F.sum)
+    assert sorted(tuple(r) for r in sums.collect()) == [(2, 72.0), (3, 5.0)]
+    least = aggregate_messages(g, lambda s, ed, d: F.when(s["x"] < d["x"], ed["weight"]), F.min)
+    assert sorted(tuple(r) for r in least.collect()) == [(2, 10), (3, 5)]
+    g2 = g.join_vertices(sums.withColumnRenamed("msg", "m"), x=F.col("x") + F.col("m"))
+    assert sorted(tuple(r) for r in g2.vertices.collect()) == [(1, 1.0), (2, 74.0), (3, 8.0)]
+    g3 = g.map_vertices(x=F.col("x") * 2).map_edges(weight=F.col("weight").cast("double"))
+    assert sorted(r["x"] for r in g3.vertices.collect()) == [2.0, 4.0, 6.0]
+    assert dict(g3.edges.dtypes)["weight"] == "double"
+
+
+def test_file_readers(spark, tmp_path):
+    from weftgraph.sources.text import read_edge_list, read_edges, read_vertices
+
+    (tmp_path / "v.txt").write_text("Ada Example\t17\nBo\t42\nbad\n")
+    (tmp_path / "u.txt").write_text("17,ada,Ada Example\n42,\nx,y\n")
+    (tmp_path / "e.txt").write_text("17\t42\t3\n17\t42\n")
+    (tmp_path / "f.txt").write_text("# comment\n17 42\n42\t17\n\n")
+    v, bad = read_vertices(spark, str(tmp_path / "v.txt"))
+    assert sorted(tuple(r) for r in v.collect()) == [(17, "Ada Example"), (42, "Bo")] and bad.count() == 1
+    u, _ = read_vertices(spark, str(tmp_path / "u.txt"), sep=",", id_field=0, name_field=1)
+    assert sorted(tuple(r) for r in u.collect()) == [(17, "ada"), (42, "")]
+    w, _ = read_edges(spark, str(tmp_path / "e.txt"))
+    assert [tuple(r) for r in w.collect()] == [(17, 42, 3)]
+    z, _ = read_edges(spark, str(tmp_path / "e.txt"), weight_field=None)
+    assert sorted(tuple(r) for r in z.collect()) == [(17, 42, 0), (17, 42, 0)]
+    g = read_edge_list(spark, str(tmp_path / "f.txt"))
+    assert sorted(tuple(r) for r in g.vertices.collect()) == [(17, 1), (42, 1)]

@@ -7,6 +7,8 @@ fails on a bad line, and no Python runs per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,6 +128,73 @@ def parse_user_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, Da
     return rows, _quarantine(df, col, reason)
 
 
+def parse_vertex_lines(
+    lines: DataFrame, sep: str = "\t", id_field: int = 1, name_field: int = 0, col: str = "line"
+) -> tuple[DataFrame, DataFrame]:
+    """Delimited vertex lines into ``(id, name)``: the id field trimmed of blanks,
+    tabs and carriage returns must be a 64-bit integer; the name field is kept
+    unchanged. Both files of the co-author and follower data are this shape,
+    with opposite field orders."""
+    df = lines.withColumn("_f", F.split(F.col(col), re.escape(sep), -1))
+    n = F.size("_f")
+    need = max(id_field, name_field) + 1
+    df = df.withColumn("_id", strict_long(F.when(n >= need, trim_chars(F.col("_f")[id_field], _FIELD_BLANKS))))
+    reason = F.when(n < need, F.lit("too_few_fields")).when(F.col("_id").isNull(), F.lit("bad_id"))
+    rows = df.filter(reason.isNull()).select(F.col("_id").alias("id"), F.col("_f")[name_field].alias("name"))
+    return rows, _quarantine(df, col, reason)
+
+
+def read_vertices(
+    spark: SparkSession, path: str, sep: str = "\t", id_field: int = 1, name_field: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Read a vertex text file (``name<TAB>id`` by default; ``sep=",", id_field=0,
+    name_field=1`` for ``id,name`` files)."""
+    return parse_vertex_lines(read_lines(spark, path), sep, id_field, name_field)
+
+
+def read_edges(
+    spark: SparkSession, path: str, sep: str = "\t", weight_field: int | None = 2, default_weight: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Read a delimited edge file into ``(src, dst, weight)``.
+
+    With ``weight_field=None`` only two fields are needed and every edge gets
+    ``default_weight``.
+    """
+    lines = read_lines(spark, path)
+    if sep == "\t" and weight_field == 2:
+        return parse_edge_lines(lines)
+    df = lines.withColumn("_f", F.split(F.col("line"), re.escape(sep), -1))
+    n = F.size("_f")
+    need = 2 if weight_field is None else max(2, weight_field) + 1
+    vals = {
+        "_s": strict_long(F.when(n >= need, trim_chars(F.col("_f")[0], _FIELD_BLANKS))),
+        "_d": strict_long(F.when(n >= need, trim_chars(F.col("_f")[1], _FIELD_BLANKS))),
+    }
+    if weight_field is None:
+        vals["_w"] = F.lit(default_weight).cast("bigint")
+    else:
+        vals["_w"] = strict_long(F.when(n >= need, trim_chars(F.col("_f")[weight_field], _FIELD_BLANKS)))
+    df = df.withColumns(vals)
+    reason = (
+        F.when(n < need, F.lit("too_few_fields"))
+        .when(F.col("_s").isNull(), F.lit("bad_src"))
+        .when(F.col("_d").isNull(), F.lit("bad_dst"))
+        .when(F.col("_w").isNull(), F.lit("bad_weight"))
+    )
+    rows = df.filter(reason.isNull()).select(
+        F.col("_s").alias("src"), F.col("_d").alias("dst"), F.col("_w").alias("weight")
+    )
+    return rows, _quarantine(df, "line", reason)
+
+
+def read_edge_list(spark: SparkSession, path: str):
+    """A whitespace edge list as a graph: vertices are the endpoints, attribute 1."""
+    from weftgraph.operators.graph import Graph
+
+    rows, _ = parse_follower_lines(read_lines(spark, path))
+    return Graph.from_edges(rows, default=1)
+
+
 def write_lines(df: DataFrame, path: str, line: Column | str = "line", mode: str = "errorifexists") -> None:
     """Write one text line per row to a folder of text files."""
     col = F.col(line) if isinstance(line, str) else line
