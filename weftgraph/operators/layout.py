@@ -82,11 +82,28 @@ class EdgeLayout:
         self.split.unpersist()
 
 
+# Edge rows per kept partition the layout aims for when no count is given.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def layout_partitions(edges: DataFrame, total: int, requested: int | None) -> int:
+    """The partition count of a kept layout: as asked, or enough partitions for
+    about ``ROWS_PER_PARTITION`` rows each, at least the cluster's default
+    parallelism and at most ``spark.sql.shuffle.partitions``."""
+    if requested:
+        return int(requested)
+    spark = edges.sparkSession
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    floor = spark.sparkContext.defaultParallelism
+    want = max(floor, math.ceil(total / ROWS_PER_PARTITION))
+    return max(1, min(cap, want))
+
+
 def build_layout(
     edges: DataFrame,
     key: str,
     other: str,
-    partitions: int,
+    partitions: int | None = None,
     aggs: dict[str, Column] | None = None,
     with_degree: bool = False,
     min_split_rows: int = 1,
@@ -100,6 +117,7 @@ def build_layout(
     """
     deg = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = deg.agg(F.sum("_n")).first()[0] or 0
+    partitions = layout_partitions(edges, total, partitions)
     fair = max(int(math.ceil(total / max(partitions, 1))), min_split_rows, 1)
     split = (
         deg.filter(F.col("_n") > fair)

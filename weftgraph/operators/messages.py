@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import build_layout
 from weftgraph.operators.rounds import cut_lineage
-from weftgraph.session import ensure_checkpoint_dir, shuffle_partitions
+from weftgraph.session import ensure_checkpoint_dir
 
 Send = Callable[[Column, Column, Column], Column]
 Update = Callable[[Column, Column], Column]
@@ -64,9 +64,9 @@ def propagate(
         raise ValueError("active must be 'out' or 'either'")
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = partitions or shuffle_partitions(spark)
     eattrs = [c for c in edges.columns if c not in ("src", "dst")]
-    layout = build_layout(edges, key="src", other="dst", partitions=parts)
+    layout = build_layout(edges, key="src", other="dst", partitions=partitions)
+    parts = layout.partitions
     v = vertices.select("id", update(F.col("state"), initial_msg).alias("state"), F.lit(True).alias("_active"))
     v = cut_lineage(v.repartition(parts, "id"))
     rounds = 0

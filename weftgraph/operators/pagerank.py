@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import EdgeLayout, build_layout
 from weftgraph.operators.rounds import RoundStore, cut_lineage
-from weftgraph.session import ensure_checkpoint_dir, run_dir, shuffle_partitions
+from weftgraph.session import ensure_checkpoint_dir, run_dir
 
 
-def rank_layout(edges: DataFrame, partitions: int, min_split_rows: int = 1) -> EdgeLayout:
+def rank_layout(edges: DataFrame, partitions: int | None = None, min_split_rows: int = 1) -> EdgeLayout:
     """Edges by source, parallel edges merged, with ``share = multiplicity / outdeg(src)``."""
     lay = build_layout(
         edges.select("src", "dst"),
@@ -63,14 +63,13 @@ def pagerank(
     """
     spark = graph.edges.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = partitions or shuffle_partitions(spark)
     initial = reset if initial_rank is None else float(initial_rank)
     store = RoundStore(
         spark,
         state_dir or run_dir(spark, "pagerank"),
         f"pagerank reset={reset!r} initial={initial!r}",
     )
-    layout = rank_layout(graph.edges, parts)
+    layout = rank_layout(graph.edges, partitions)
     ranks = None
     start = store.latest() or 0
     if start:
@@ -127,11 +126,10 @@ def pagerank_until_converged(
     nothing is sent.
     """
     spark = graph.edges.sparkSession
-    parts = partitions or shuffle_partitions(spark)
     store = RoundStore(
         spark, state_dir or run_dir(spark, "pagerank-converged"), f"pagerank-delta reset={reset!r} tol={tol!r}"
     )
-    layout = rank_layout(graph.edges, parts)
+    layout = rank_layout(graph.edges, partitions)
     start = store.latest() or 0
     deltas = [store.load(k, "delta") for k in range(1, start + 1)]
     k = start

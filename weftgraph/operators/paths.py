@@ -38,7 +38,7 @@ class NegativeCycleError(RuntimeError):
 
 
 def path_layout(
-    edges: DataFrame, partitions: int, weight: str | None = "weight", reverse: bool = False
+    edges: DataFrame, partitions: int | None, weight: str | None = "weight", reverse: bool = False
 ) -> EdgeLayout:
     """Edges keyed by the endpoint a route leaves from, parallel edges merged to
     their least weight. Rows with a null weight are not used. ``weight=None``
@@ -167,8 +167,8 @@ def shortest_paths(
     reachable negative cycle instead of looping.
     """
     spark = graph.edges.sparkSession
-    parts = partitions or shuffle_partitions(spark)
-    layout = path_layout(graph.edges, parts, weight)
+    layout = path_layout(graph.edges, partitions, weight)
+    parts = layout.partitions
     targets = graph.vertex_ids()
     seeds = targets.filter(F.col("id") == F.lit(source))
     limit = None
@@ -207,9 +207,9 @@ def multi_source_distances(
     of edges on a route.
     """
     spark = graph.edges.sparkSession
-    parts = partitions or shuffle_partitions(spark)
     src_list = sorted({int(s) for s in sources})
-    layout = path_layout(graph.edges, parts, weight, reverse=reverse)
+    layout = path_layout(graph.edges, partitions, weight, reverse=reverse)
+    parts = layout.partitions
     ids = graph.vertex_ids()
     if not src_list:
         return _detach(ids.limit(0).select(F.lit(None).cast("bigint").alias("source"), "id",
@@ -262,8 +262,9 @@ def transitive_closure(edges: DataFrame, partitions: int | None = None) -> DataF
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    layout = path_layout(edges, partitions, weight=None)
+    # the pair tables grow with the closure, not with the edges
     parts = partitions or shuffle_partitions(spark)
-    layout = path_layout(edges, parts, weight=None)
     known: list[DataFrame] = []
     new = cut_lineage(edges.select("src", "dst").distinct().repartition(parts, "src", "dst"))
     while not new.isEmpty():
