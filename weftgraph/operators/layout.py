@@ -46,6 +46,7 @@ class EdgeLayout:
     other: str
     partitions: int
     rows: int = 0
+    hot_keys: int = 0
 
     @property
     def edges(self) -> DataFrame:
@@ -59,21 +60,18 @@ class EdgeLayout:
         With ``one_row_per_id`` the copies of hot-key rows number at most
         about twice the partition count, so they are broadcast.
         """
+        if how not in ("inner", "left"):
+            raise ValueError("how must be 'inner' or 'left'")
+        # The vertex side is the hash-join build side: one partition of it
+        # holds about 1/partitions of the vertices.
+        a = self.plain.join(df.hint("shuffle_hash"), F.col(self.key) == F.col(id_col), how)
+        if not self.hot_keys:
+            return a
         hot_rows = df.join(F.broadcast(self.split.select("_hk", "_nsalt")), F.col(id_col) == F.col("_hk"), "inner")
         fanned = hot_rows.withColumn("_vsalt", F.explode(F.sequence(F.lit(0), F.col("_nsalt") - 1))).drop("_hk", "_nsalt")
         if one_row_per_id:
             fanned = F.broadcast(fanned)
-        # The vertex side is the hash-join build side: one partition of it
-        # holds about 1/partitions of the vertices.
-        side = df.hint("shuffle_hash")
-        if how == "inner":
-            a = self.plain.join(side, F.col(self.key) == F.col(id_col), "inner")
-            b = self.hot.join(fanned, (F.col(self.key) == F.col(id_col)) & (F.col(SALT) == F.col("_vsalt")), "inner")
-        elif how == "left":
-            a = self.plain.join(side, F.col(self.key) == F.col(id_col), "left")
-            b = self.hot.join(fanned, (F.col(self.key) == F.col(id_col)) & (F.col(SALT) == F.col("_vsalt")), "left")
-        else:
-            raise ValueError("how must be 'inner' or 'left'")
+        b = self.hot.join(fanned, (F.col(self.key) == F.col(id_col)) & (F.col(SALT) == F.col("_vsalt")), how)
         return a.unionByName(b.drop(SALT, "_vsalt"))
 
     def unpersist(self) -> None:
@@ -129,7 +127,7 @@ def build_layout(
         .persist(level)
     )
     # Fewer hot keys than partitions: each holds more than total/partitions rows.
-    split.count()
+    hot_keys = split.count()
     e = edges.join(F.broadcast(split), F.col(key) == F.col("_hk"), "left")
     aggs = dict(aggs or {})
     if with_degree:
@@ -155,4 +153,4 @@ def build_layout(
     hot = hot.persist(level)
     plain.count()
     hot.count()
-    return EdgeLayout(plain=plain, hot=hot, split=split, key=key, other=other, partitions=partitions, rows=total)
+    return EdgeLayout(plain=plain, hot=hot, split=split, key=key, other=other, partitions=partitions, rows=total, hot_keys=hot_keys)

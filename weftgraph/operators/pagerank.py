@@ -86,11 +86,13 @@ def pagerank(
         ranks = contrib.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("rank")
         )
-        # The rank table feeds both parts of the next join: keep it (with its
-        # partitioning) rather than recompute it, and save it now and then.
-        ranks = cut_lineage(ranks)
         done = i + 1
-        if done % save_every == 0 or done == iterations:
+        saving = done % save_every == 0 or done == iterations
+        # With hub keys the rank table feeds both parts of the next join, so
+        # it is kept every round; otherwise rounds chain until the next save.
+        if layout.hot_keys or saving:
+            ranks = cut_lineage(ranks)
+        if saving:
             store.save(done, {"ranks": ranks})
     final_default = initial if iterations == 0 else reset
     out = graph.vertex_ids()
