@@ -137,3 +137,10 @@ def test_top_k_and_above_fraction(spark):
     assert [(r["position"], r["id"]) for r in top] == [(1, 2), (2, 3), (3, 5)]
     kept = sorted(r["id"] for r in reports.above_fraction_of_max(df, "rank", 0.5).collect())
     assert kept == [2, 3, 5]
+
+
+def test_top_vertex_and_sort(spark):
+    df = spark.createDataFrame([(3, 2.0), (1, 2.0), (2, 0.5)], "id long, rank double")
+    assert [tuple(r) for r in reports.top_vertex(df).collect()] == [(1, 2.0)]
+    assert [r["id"] for r in reports.sort_by_rank(df).collect()] == [1, 3, 2]
+    assert reports.top_vertex(df.limit(0)).count() == 0

@@ -50,6 +50,16 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position"
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def top_vertex(df: DataFrame, col: str = "rank", id_col: str = "id") -> DataFrame:
+    """The row with the largest ``col`` (ties to the least id); no row when empty."""
+    return df.orderBy(F.desc(col), F.asc(id_col)).limit(1)
+
+
+def sort_by_rank(df: DataFrame, col: str = "rank", id_col: str = "id") -> DataFrame:
+    """A global descending sort by ``col``, ties by ascending id (range-partitioned)."""
+    return df.orderBy(F.desc(col), F.asc(id_col))
+
+
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Every row with its position 1.. in ``order``, computed across partitions."""
     ensure_checkpoint_dir(df.sparkSession)
