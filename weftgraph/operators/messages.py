@@ -35,7 +35,7 @@ Update = Callable[[Column, Column], Column]
 Merge = Callable[[Column], Column]
 
 
-def aggregate_messages(graph: Graph, send: Send, merge: Merge, state: str | None = None) -> DataFrame:
+def aggregate_messages(graph: Graph, send: Send, merge: Merge) -> DataFrame:
     """``(id, msg)``: merged messages per destination vertex, one pass over the triplets."""
     t = graph.triplets()
     m = t.select(F.col("dst.id").alias("id"), send(F.col("src"), F.col("edge"), F.col("dst")).alias("msg"))
