@@ -1,0 +1,46 @@
+"""Connected components of links, inside one block of rows and across the cluster."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weftgraph.llm.storage import saved
+
+
+def local_groups(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least index in each index's group, for links between 0..n-1."""
+    heads = np.arange(n)
+    while True:
+        before = heads.copy()
+        low = np.minimum(heads[left], heads[right])
+        np.minimum.at(heads, heads[left], low)
+        np.minimum.at(heads, heads[right], low)
+        heads = heads[heads]
+        if (heads == before).all():
+            return heads
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links(src, dst)``; root is the least node of its component.
+
+    Alternates two star steps: each node hands its greater neighbours, then
+    its smaller ones, to the least of them. The links shrink to one star per
+    component in a few rounds. Each round is a written table, and only a
+    checksum reaches the driver.
+    """
+    links = saved(links.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "links")
+    known = None
+    while True:
+        both = links.union(links.select("dst", "src"))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+        large = both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+        lowest = large.groupBy("src").agg(F.min("dst").alias("m"))
+        small = large.join(lowest, "src").select(F.explode(F.array(F.struct("src", F.col("m").alias("dst")), F.struct(F.col("dst").alias("src"), F.col("m").alias("dst")))).alias("e")).select("e.*").where("src <> dst").distinct()
+        links = saved(small, "links")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == known:
+            break
+        known = state
+    return links.select(F.col("src").alias("node"), F.col("dst").alias("root")).union(links.select(F.col("dst").alias("node"), F.col("dst").alias("root")).distinct())
