@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.llm import language_id, raking, simhash, tiling, token_files
+from weftgraph.llm import language_id, ppm, raking, simhash, tiling, token_files, windows
 from weftgraph.llm.storage import documents, id_remainder
 from weftgraph.session import run_dir
 from weftgraph.sources.tables import read_table
@@ -51,3 +51,15 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).withColumn("topic", raking.text_form(F.col("text")))
     mixed = raking.mixture(docs, MIXTURE)
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "sampled")
+
+
+def repeated_windows_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word count and digest after removal of 13-word windows seen in earlier documents."""
+    return windows.without_repeats(documents(spark, folder))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a byte model and a word-count base; a fifth is held out from learning."""
+    docs = documents(spark, folder)
+    scored = ppm.score(docs, learn_from=id_remainder(F.col("doc_id"), 5) != 1)
+    return scored.withColumn("held_out", ~F.col("learned")).drop("learned")
