@@ -32,10 +32,10 @@ def _powers(base: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
-def in_blocks(docs: DataFrame, text: Column, *columns: Column) -> tuple[DataFrame, int]:
-    """``docs`` as (block, text, columns...) spread over blocks of about ``BLOCK_BYTES``, and their number."""
+def in_blocks(docs: DataFrame, text: Column, *columns: Column, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """``docs`` as (block, text, columns...) spread over blocks of about ``block_bytes``, and their number."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // BLOCK_BYTES))
+    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // block_bytes))
     content = F.coalesce(text, F.lit(""))
     block = F.pmod(F.xxhash64(content, *columns), F.lit(blocks)).cast("int")
     return docs.select(block.alias("block"), content.alias("text"), *columns).repartition(blocks, "block"), blocks
