@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.llm import language_id, ppm, raking, simhash, tiling, token_files, windows
+from weftgraph.llm import language_id, metric_tree, personal_data, ppm, raking, simhash, tiling, token_files, windows
 from weftgraph.llm.storage import documents, id_remainder
 from weftgraph.session import run_dir
 from weftgraph.sources.tables import read_table
@@ -63,3 +63,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     scored = ppm.score(docs, learn_from=id_remainder(F.col("doc_id"), 5) != 1)
     return scored.withColumn("held_out", ~F.col("learned")).drop("learned")
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's count of addresses, cards and phone numbers, and the places to redact."""
+    return personal_data.find(documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of greatest inner product for every twentieth vector, among all others."""
+    return metric_tree.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
