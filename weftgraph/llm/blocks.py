@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 16 << 20
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
-_STRETCH = 1 << 20
+#: Bytes hashed together, which bounds the working memory.
+STRETCH = 1 << 20
 _BASE = 0xD1342543DE82EF95
 
 
 def _powers(base: int) -> np.ndarray:
-    steps = np.full(_STRETCH, base, np.uint64)
+    steps = np.full(STRETCH, base, np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
-_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+UP, DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
 def in_blocks(docs: DataFrame, text: Column, *columns: Column, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -51,7 +52,7 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every word of ``data``; blanks and the bytes 9 to 13 separate words."""
     whole, at, hashes, places = np.frombuffer(data, np.uint8), 0, [], []
     while at < len(whole):
-        part = whole[at : at + _STRETCH]
+        part = whole[at : at + STRETCH]
         blank = _BLANK[part]
         if at + len(part) < len(whole):  # end the stretch between words
             last = len(part) - np.argmax(blank[::-1]) if blank.any() else 0
@@ -60,8 +61,8 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
             part, blank = part[:last], blank[:last]
         edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
         starts, ends = edges[::2], edges[1::2]
-        sums = np.concatenate(([np.uint64(0)], np.cumsum((part + np.uint64(1)) * _UP[: len(part)], dtype=np.uint64)))
-        hashes.append(mixed((sums[ends] - sums[starts]) * _DOWN[starts]))
+        sums = np.concatenate(([np.uint64(0)], np.cumsum((part + np.uint64(1)) * UP[: len(part)], dtype=np.uint64)))
+        hashes.append(mixed((sums[ends] - sums[starts]) * DOWN[starts]))
         places.append(starts + at)
         at += len(part)
     return np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate([np.zeros(0, np.int64), *places])
@@ -73,9 +74,9 @@ def _long_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     for word in data.split():
         at = data.index(word, at)
         value = 0
-        for piece in range(0, len(word), _STRETCH):
-            codes = np.frombuffer(word[piece : piece + _STRETCH], np.uint8) + np.uint64(1)
-            value += int(np.sum(codes * _UP[: len(codes)], dtype=np.uint64)) * pow(_BASE, piece, 1 << 64)
+        for piece in range(0, len(word), STRETCH):
+            codes = np.frombuffer(word[piece : piece + STRETCH], np.uint8) + np.uint64(1)
+            value += int(np.sum(codes * UP[: len(codes)], dtype=np.uint64)) * pow(_BASE, piece, 1 << 64)
         hashes.append(value % (1 << 64))
         places.append(at)
         at += len(word)
@@ -87,7 +88,7 @@ def texts_hashed(texts: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.nda
     start, size = 0, 0
     for number, text in enumerate(texts):
         size += len(text)
-        if size >= _STRETCH // 2 or number == len(texts) - 1:
+        if size >= STRETCH // 2 or number == len(texts) - 1:
             covered = texts[start : number + 1]
             hashes, places = word_hashes(b"\n".join(covered))
             ends = np.cumsum([len(t) + 1 for t in covered])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.llm import language_id, metric_tree, personal_data, ppm, raking, simhash, tiling, token_files, windows
+from weftgraph.llm import language_id, metric_tree, passages, personal_data, ppm, raking, simhash, tiling, token_files, windows
 from weftgraph.llm.storage import documents, id_remainder
 from weftgraph.session import run_dir
 from weftgraph.sources.tables import read_table
@@ -73,3 +73,8 @@ def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors of greatest inner product for every twentieth vector, among all others."""
     return metric_tree.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size and digest after removal of all 400-byte strings that occur more than once."""
+    return passages.without_repeats(documents(spark, folder))
