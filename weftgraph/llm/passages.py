@@ -149,7 +149,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         keys = [np.frombuffer(k, np.uint64) for k in lists.column("keys").to_pylist()]
         anchor, whole = np.concatenate(keys), np.frombuffer(b"".join(lists.column("wholes").to_pylist()), np.uint64)
         twice = np.frombuffer(b"".join(lists.column("twice").to_pylist()), bool)
-        order = np.lexsort((whole, anchor))
+        # The lowest block speaks for equal contexts, however the lists arrive.
+        block = np.repeat(lists.column("block").to_numpy(), [len(k) for k in keys])
+        order = np.lexsort((block, whole, anchor))
         a, w = anchor[order], whole[order]
         new_anchor, new = np.ones(len(a), bool), np.ones(len(a), bool)
         new_anchor[1:] = a[1:] != a[:-1]
