@@ -12,10 +12,8 @@ vector.
 
 from __future__ import annotations
 
-import heapq
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,81 +27,88 @@ TREE, PAGE, BRANCHES = 4096, 256, 16
 QUERY_BLOCK = 1024
 
 
-@dataclass
-class Node:
-    """Entries below one routing vector: other nodes, or positions of vectors in a page."""
-
-    router: int
-    radius: float
-    children: "list[Node]"
-    entries: np.ndarray
-    to_parent: np.ndarray
-    routers: np.ndarray
-    radii: np.ndarray
-
-
 class MTree:
+    """Nodes as parallel lists: routing vector, covering radius, node above, and a page or None."""
+
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: int):
         self.ids, self.vectors, self.longest = ids, vectors, longest
         flat = vectors.astype(np.float64)
-        self.points = np.column_stack([flat, np.sqrt(np.maximum(longest - (flat * flat).sum(axis=1), 0))])
-        self.root = self._node(np.arange(len(ids)), 0)
-        del self.points
-
-    def _distances(self, members: np.ndarray, router: int) -> np.ndarray:
-        return np.linalg.norm(self.points[members] - self.points[router], axis=1)
-
-    def _node(self, members: np.ndarray, router: int) -> Node:
-        distances = self._distances(members, router)
-        radius, none = float(distances.max()), np.zeros(0, np.int64)
+        points = np.column_stack([flat, np.sqrt(np.maximum(longest - (flat * flat).sum(axis=1), 0))])
+        self.routers: list[int] = []
+        self.radii: list[float] = []
+        self.above: list[int] = []
+        self.pages: list[tuple[np.ndarray, np.ndarray] | None] = []
+        self._add(points, np.arange(len(ids)), 0, -1)
+
+    def _add(self, points: np.ndarray, members: np.ndarray, router: int, above: int) -> None:
+        distances = np.linalg.norm(points[members] - points[router], axis=1)
+        own = len(self.routers)
+        self.routers.append(router)
+        self.radii.append(float(distances.max()))
+        self.above.append(above)
+        self.pages.append(None)
         if len(members) <= PAGE:
-            return Node(router, radius, [], members, distances, none, none)
+            order = np.argsort(distances, kind="stable")
+            self.pages[own] = members[order], distances[order]
+            return
         # Routing vectors far from each other; members go to the nearest.
         routers, nearest, closest = [], np.zeros(len(members), np.int64), np.full(len(members), np.inf)
         for number in range(BRANCHES):
             routers.append(int(members[np.argmax(closest) if number else 0]))
-            own = self._distances(members, routers[-1])
-            nearest[own < closest] = number
-            closest = np.minimum(closest, own)
+            distances = np.linalg.norm(points[members] - points[routers[-1]], axis=1)
+            nearest[distances < closest] = number
+            closest = np.minimum(closest, distances)
         groups = [members[nearest == b] for b in range(BRANCHES)]
         if max(map(len, groups)) == len(members):  # all vectors alike
             groups = np.array_split(members, -(-len(members) // PAGE))
             routers = [int(g[0]) for g in groups]
-        children = [self._node(g, r) for g, r in zip(groups, routers) if len(g)]
-        heads = np.array([c.router for c in children])
-        return Node(router, radius, children, none, self._distances(heads, router), heads, np.array([c.radius for c in children]))
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors other than ``query_id``; ties go to smaller ids."""
-        level = float((query.astype(np.float64) ** 2).sum()) + self.longest
-
-        def distances(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scores = self.vectors[members] @ query
-            return scores, np.sqrt(np.maximum(level - 2.0 * scores, 0))
-
-        ids, scores, reach = np.zeros(0, np.int64), np.zeros(0, self.vectors.dtype), np.inf
-        slack = 1e-6 * (1 + level**0.5)
-        start = float(distances(np.array([self.root.router]))[1][0])
-        queue, pushed = [(max(0.0, start - self.root.radius), 0, start, self.root)], 0
-        while queue and queue[0][0] <= reach + slack:
-            _, _, above, node = heapq.heappop(queue)
-            if node.children:
-                near = np.flatnonzero(np.abs(above - node.to_parent) - node.radii <= reach + slack)
-                own = distances(node.routers[near])[1]
-                for child, distance in zip(near.tolist(), own.tolist()):
-                    bound = max(0.0, distance - node.radii[child])
-                    if bound <= reach + slack:
-                        pushed += 1
-                        heapq.heappush(queue, (bound, pushed, distance, node.children[child]))
-                continue
-            near = node.entries[np.abs(above - node.to_parent) <= reach + slack]
-            near = near[self.ids[near] != query_id]
-            ids, scores = np.append(ids, self.ids[near]), np.append(scores, self.vectors[near] @ query)
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                reach = np.sqrt(max(level - 2.0 * float(scores[-1]), 0))
-        return ids, scores
+        for group, head in zip(groups, routers):
+            if len(group):
+                self._add(points, group, head, own)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query id, id, score) of the ``k`` best vectors for each query but itself; ties go to smaller ids.
+
+        Every query opens its pages by ascending lower bound until none can
+        improve its result. Queries that open the same page share the work.
+        """
+        level = (queries.astype(np.float64) ** 2).sum(axis=1) + self.longest
+        slack = 1e-6 * (1 + np.sqrt(level))
+        distances = np.sqrt(np.maximum(level[:, None] - 2.0 * (queries @ self.vectors[self.routers].T), 0))
+        bounds = np.maximum(distances - self.radii, 0)
+        for node in range(1, len(self.above)):  # nodes above come first
+            bounds[:, node] = np.maximum(bounds[:, node], bounds[:, self.above[node]])
+        leaves = np.array([n for n, page in enumerate(self.pages) if page is not None])
+        order = leaves[np.argsort(bounds[:, leaves], axis=1, kind="stable")]
+        lowest = -np.inf if self.vectors.dtype == np.float64 else -(1 << 62)
+        ids, scores = np.full((len(queries), k), -1), np.full((len(queries), k), lowest, self.vectors.dtype)
+        reach, every = np.full(len(queries), np.inf), np.arange(len(queries))
+        for step in range(len(leaves)):
+            page = order[:, step]
+            live = bounds[every, page] <= reach + slack
+            if not live.any():
+                break
+            for node in np.unique(page[live]).tolist():
+                asking = np.flatnonzero(live & (page == node))
+                members, to_router = self.pages[node]
+                # Only members about as far from the routing vector as a query can be in its reach.
+                span = (reach + slack)[asking]
+                first = np.searchsorted(to_router, (distances[asking, node] - span).min(), "left")
+                last = np.searchsorted(to_router, (distances[asking, node] + span).max(), "right")
+                near = members[first:last]
+                found = queries[asking] @ self.vectors[near].T
+                found[query_ids[asking][:, None] == self.ids[near][None, :]] = lowest
+                better = (found >= scores[asking, -1:]).any(axis=1) if len(near) else np.zeros(len(asking), bool)
+                asking, found = asking[better], found[better]
+                all_scores = np.concatenate([scores[asking], found], axis=1)
+                all_ids = np.concatenate([ids[asking], np.broadcast_to(self.ids[near], found.shape)], axis=1)
+                best = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
+                scores[asking] = np.take_along_axis(all_scores, best, axis=1)
+                ids[asking] = np.take_along_axis(all_ids, best, axis=1)
+                full = asking[scores[asking, -1] > lowest]
+                reach[full] = np.sqrt(np.maximum(level[full] - 2.0 * scores[full, -1], 0))
+        real = scores > lowest
+        return np.repeat(query_ids, real.sum(axis=1)), ids[real], scores[real].astype(np.int64)
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding", scale: int = 64) -> DataFrame:
@@ -140,9 +145,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "
                 tree = pickle.loads(batch.column("index")[at].as_py())
                 ids = np.frombuffer(batch.column("ids")[at].as_py(), np.int64)
                 queries = np.frombuffer(batch.column("queries")[at].as_py(), np.int64).reshape(len(ids), -1).astype(exact)
-                found = [tree.search(i, q, k) for i, q in zip(ids.tolist(), queries)]
-                columns = [np.repeat(ids, [len(f[0]) for f in found]), np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]).astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
+                found = tree.search(ids, queries, k)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["query_id", "id", "score"])
 
     forest = rows.withColumn("tree", F.pmod(F.xxhash64("id", "v"), F.lit(max(trees, 1))).cast("int")).groupBy("tree").applyInArrow(build, "tree int, index binary")
     asked = rows.where("asks").groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks))).applyInArrow(pack, "ids binary, queries binary")
