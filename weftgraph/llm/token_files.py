@@ -89,7 +89,7 @@ class WordEncoder:
         self.recent, self.older = dict(self.fixed), {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
         missing = []
