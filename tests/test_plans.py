@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -37,28 +39,30 @@ def test_scans_read_only_needed_columns(spark):
     assert "weight" not in plan
 
 
+def _shuffled_below_join(node, below_join=False, shuffled=False):
+    """Whether kept rows pass an exchange on their way into a join."""
+    name = node.nodeName()
+    if name == "InMemoryTableScan":
+        return below_join and shuffled
+    below_join, shuffled = below_join or "Join" in name, below_join and (shuffled or name == "Exchange")
+    below = node.children()
+    return any(_shuffled_below_join(below.apply(i), below_join, shuffled) for i in range(below.size()))
+
+
 def test_round_plan_does_not_move_edges(spark):
     e = spark.read.parquet(f"{data_dir('sf0.001')}/coauthor_edges.parquet")
-    lay = rank_layout(e, 8)
-    ranks = lay.edges.groupBy(F.col("dst").alias("id")).agg(F.sum("mult").cast("double").alias("rank"))
-    step = lay.join_on_key(ranks, "id", "left", one_row_per_id=True).groupBy("dst").agg(F.sum("rank"))
-    step.collect()
-    plan = step._jdf.queryExecution().executedPlan()
-    final = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
-    names = []
-
-    def walk(n, under_exchange):
-        name = n.nodeName()
-        if name == "InMemoryTableScan" and under_exchange:
-            names.append("edges shuffled")
-        inner = under_exchange or name in ("Exchange", "ShuffleQueryStage") and False
-        ch = n.children()
-        for i in range(ch.size()):
-            walk(ch.apply(i), inner or name == "Exchange")
-
-    walk(final, False)
-    assert "edges shuffled" not in names
-    assert not any(n in final.toString() for n in PYTHON_NODES)
+    ranks = spark.range(5_000_000).groupBy("id").agg(F.count("*").alias("rank"))  # partitioned like the last round's ranks
+
+    layout = rank_layout(e, None)
+
+    def moves(kept):
+        step = kept.join_on_key(ranks, "id", "left", one_row_per_id=True).groupBy("dst").agg(F.sum("rank"))
+        planned = step._jdf.queryExecution().executedPlan()  # not run yet, so the whole tree is there
+        assert not any(n in planned.toString() for n in PYTHON_NODES)
+        return _shuffled_below_join(planned.executedPlan() if planned.nodeName() == "AdaptiveSparkPlan" else planned)
+
+    assert not moves(layout)
+    assert moves(replace(layout, plain=layout.plain.repartition(5, layout.other)))  # a plan that does shuffle them
 
 
 def test_hot_keys_are_few(spark):

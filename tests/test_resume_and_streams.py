@@ -47,7 +47,7 @@ def test_pagerank_resumes_from_saved_round(spark, tmp_path, monkeypatch):
     with pytest.raises(Stop):
         pagerank(g, state_dir=state, save_every=5)
     monkeypatch.undo()
-    assert rounds.RoundStore(spark, state, "pagerank reset=0.15 initial=0.15").latest() == 5
+    assert rounds.RoundStore(spark, state, f"pagerank reset=0.15 initial=0.15 {rounds.edge_identity(g.edges)}").latest() == 5
     got = {r["id"]: r["rank"] for r in pagerank(g, state_dir=state, save_every=5).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], rel=1e-12) for k in want)

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and decimal digits; the range check is done by try_cast.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def trim_chars(col: Column, chars: str) -> Column:

@@ -27,6 +27,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weftgraph.session import shuffle_partitions
+
 SALT = "_salt"
 
 
@@ -86,15 +88,12 @@ ROWS_PER_PARTITION = 1_000_000
 
 def layout_partitions(edges: DataFrame, total: int, requested: int | None) -> int:
     """The partition count of a kept layout: as asked, or enough partitions for
-    about ``ROWS_PER_PARTITION`` rows each, at least the cluster's default
-    parallelism and at most ``spark.sql.shuffle.partitions``."""
+    about ``ROWS_PER_PARTITION`` rows each and at least
+    ``spark.sql.shuffle.partitions``: with fewer, a join would shuffle the kept
+    edges again to reach that setting."""
     if requested:
         return int(requested)
-    spark = edges.sparkSession
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    floor = spark.sparkContext.defaultParallelism
-    want = max(floor, math.ceil(total / ROWS_PER_PARTITION))
-    return max(1, min(cap, want))
+    return max(shuffle_partitions(edges.sparkSession), math.ceil(total / ROWS_PER_PARTITION))
 
 
 def build_layout(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import EdgeLayout, build_layout
-from weftgraph.operators.rounds import RoundStore, cut_lineage
+from weftgraph.operators.rounds import RoundStore, cut_lineage, edge_identity
 from weftgraph.session import ensure_checkpoint_dir, run_dir
 
 
@@ -58,8 +58,9 @@ def pagerank(
 
     ``initial_rank`` defaults to ``reset``. With ``normalize`` the ranks are
     rescaled to sum to the vertex count. Given a ``state_dir`` that holds saved
-    rounds of an earlier run with the same parameters, the job resumes from
-    the latest of them.
+    rounds of an earlier run with the same parameters and edges, the job
+    resumes from the latest of them that is not beyond ``iterations``. Without
+    one no rounds are saved.
     """
     spark = graph.edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -67,11 +68,11 @@ def pagerank(
     store = RoundStore(
         spark,
         state_dir or run_dir(spark, "pagerank"),
-        f"pagerank reset={reset!r} initial={initial!r}",
+        f"pagerank reset={reset!r} initial={initial!r}" + (f" {edge_identity(graph.edges)}" if state_dir else ""),
     )
     layout = rank_layout(graph.edges, partitions)
     ranks = None
-    start = store.latest() or 0
+    start = store.latest(at_most=iterations) or 0
     if start:
         ranks = store.load(start, "ranks")
     # Without edges every vertex is at the reset value after the first round.
@@ -87,12 +88,12 @@ def pagerank(
             (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("rank")
         )
         done = i + 1
-        saving = done % save_every == 0 or done == iterations
+        cutting = done % save_every == 0 or done == iterations
         # With hub keys the rank table feeds both parts of the next join, so
-        # it is kept every round; otherwise rounds chain until the next save.
-        if layout.hot_keys or saving:
+        # it is kept every round; otherwise some rounds chain before the next cut.
+        if layout.hot_keys or cutting:
             ranks = cut_lineage(ranks)
-        if saving:
+        if cutting and state_dir:
             store.save(done, {"ranks": ranks})
     final_default = initial if iterations == 0 else reset
     out = graph.vertex_ids()
@@ -129,7 +130,7 @@ def pagerank_until_converged(
     """
     spark = graph.edges.sparkSession
     store = RoundStore(
-        spark, state_dir or run_dir(spark, "pagerank-converged"), f"pagerank-delta reset={reset!r} tol={tol!r}"
+        spark, state_dir or run_dir(spark, "pagerank-converged"), f"pagerank-delta reset={reset!r} tol={tol!r}" + (f" {edge_identity(graph.edges)}" if state_dir else "")
     )
     layout = rank_layout(graph.edges, partitions)
     start = store.latest() or 0

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import EdgeLayout, build_layout
-from weftgraph.operators.rounds import RoundStore, cut_lineage
+from weftgraph.operators.rounds import RoundStore, cut_lineage, edge_identity
 from weftgraph.session import ensure_checkpoint_dir, run_dir, shuffle_partitions
 
 INF = float("inf")
@@ -145,7 +145,10 @@ def _relax(
     return state.drop("round")
 
 
-def _fresh_store(spark, state_dir: str | None, name: str, fingerprint: str) -> RoundStore:
+def _fresh_store(edges: DataFrame, state_dir: str | None, name: str, fingerprint: str) -> RoundStore:
+    if state_dir:
+        fingerprint = f"{fingerprint} {edge_identity(edges)}"
+    spark = edges.sparkSession
     return RoundStore(spark, state_dir or run_dir(spark, name), fingerprint)
 
 
@@ -174,7 +177,7 @@ def shortest_paths(
     limit = None
     if allow_negative:
         limit = targets.count() + 1
-    store = _fresh_store(spark, state_dir, "paths", f"paths source={source} weight={weight} path={with_path}")
+    store = _fresh_store(graph.edges, state_dir, "paths", f"paths source={source} weight={weight} path={with_path}")
     out = _relax(layout, targets, seeds, group=None, with_path=with_path, max_rounds=None,
                  round_limit=limit, store=store, partitions=parts)
     dist = F.coalesce(F.col("dist"), F.lit(INF)).alias("dist")
@@ -218,7 +221,7 @@ def multi_source_distances(
     targets = ids.select(F.explode(F.array(*[F.lit(s).cast("bigint") for s in src_list])).alias("source"), "id")
     seeds = targets.filter(F.col("source") == F.col("id"))
     store = _fresh_store(
-        spark, state_dir, "multi-source",
+        graph.edges, state_dir, "multi-source",
         f"multi sources={src_list} weight={weight} reverse={reverse} max={max_rounds}",
     )
     out = _relax(layout, targets, seeds, group="source", with_path=False, max_rounds=max_rounds,
@@ -251,6 +254,16 @@ def k_hop_neighborhood(graph: Graph, source: int, k: int, partitions: int | None
     return d.select("id", F.col("hops").cast("int").alias("hops"))
 
 
+def reachable_from(graph: Graph, sources: Sequence[int], partitions: int | None = None) -> DataFrame:
+    """``(source, id)`` for every vertex that a path of one or more edges joins to a source.
+
+    The last edge of such a path leaves a vertex that the source reaches, or
+    the source itself, so a source is its own partner only on a cycle.
+    """
+    before = multi_source_distances(graph, sources, weight=None, partitions=partitions).select("source", F.col("id").alias("src"))
+    return before.join(graph.edges.select("src", "dst").distinct(), "src").select("source", F.col("dst").alias("id")).distinct()
+
+
 def transitive_closure(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """``(src, dst)`` for every pair joined by a directed path of one or more edges.
 

@@ -10,10 +10,17 @@ stay short however many rounds run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MARK = "_DONE"
 
 
+def edge_identity(edges: DataFrame) -> str:
+    """The number of edge rows and a sum of their hashes, whatever their order: other edges differ in it."""
+    count, total = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*edges.columns).cast("decimal(38,0)"))).first()
+    return f"edges={count}:{total or 0}"
+
+
 class RoundStore:
     def __init__(self, spark: SparkSession, folder: str, fingerprint: str):
         self.spark = spark
@@ -27,8 +34,8 @@ class RoundStore:
     def _round_dir(self, k: int) -> str:
         return f"{self.folder}/round-{k:06d}"
 
-    def latest(self) -> int | None:
-        """The newest complete round saved with the same parameters, if any."""
+    def latest(self, at_most: int | None = None) -> int | None:
+        """The newest complete round saved with the same parameters, if any, up to round ``at_most``."""
         root = self._Path(self.folder)
         if not self._fs.exists(root):
             return None
@@ -45,7 +52,8 @@ class RoundStore:
                     f"{self.folder} holds rounds of a run with other parameters; use another folder"
                 )
             k = int(name.split("-", 1)[1])
-            best = k if best is None or k > best else best
+            if at_most is None or k <= at_most:
+                best = k if best is None or k > best else best
         return best
 
     def load(self, k: int, name: str) -> DataFrame:
@@ -86,7 +94,7 @@ class RoundStore:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in Spark's checkpoint folder, keeping its partitioning.
+    """Materialise ``df`` in Spark's checkpoint folder.
 
     The rows are cached first so that writing the checkpoint does not compute
     them a second time; the cache is released once the files are written.

@@ -15,11 +15,12 @@ from weftgraph.operators import reports
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.pagerank import pagerank
 from weftgraph.operators.paths import shortest_paths
-from weftgraph.plans.common import parsed_author_file, parsed_edge_file, publish
+from weftgraph.operators.rounds import edge_identity
+from weftgraph.plans.common import coauthor_edges, parsed_author_file, parsed_edge_file, publish, publish_lines
 from weftgraph.plans.coauthor import influential_report
 from weftgraph.session import run_dir
 from weftgraph.sources.tables import read_table
-from weftgraph.sources.text import parse_follower_lines, parse_user_lines
+from weftgraph.sources.text import parse_follower_lines, parse_user_lines, read_edge_list
 
 
 def _ingest(spark, rows, bad, job, out_dir):
@@ -82,3 +83,17 @@ def author_paths_from_files(
     _, g = _file_graph(spark, folder, out)
     sp = shortest_paths(g, source, allow_negative=True)
     return reports.lookup(sp, targets).withColumnRenamed("id", "author_id")
+
+
+def degrees_from_text_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the co-author edges as text files, load the graph from them, and count each vertex's edges.
+
+    Fails if the loaded pairs, repeats included, are not those of the table.
+    """
+    pairs = coauthor_edges(spark, folder).select("src", "dst")
+    path = publish_lines(spark, pairs.select(F.format_string("%d %d", "src", "dst").alias("line")), "edge-files", out_dir)
+    loaded = read_edge_list(spark, path).edges.select("src", "dst")
+    if edge_identity(loaded) != edge_identity(pairs):
+        raise ValueError(f"the edges read from {path} differ from the table's")
+    ends = loaded.select(F.explode(F.array(F.struct(F.col("src").alias("vertex_id"), F.lit(1).alias("out")), F.struct(F.col("dst").alias("vertex_id"), F.lit(0).alias("out")))).alias("e"))
+    return ends.groupBy("e.vertex_id").agg(F.sum("e.out").alias("out_degree"), F.sum(1 - F.col("e.out")).alias("in_degree"))
