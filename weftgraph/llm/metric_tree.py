@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from weftgraph.llm.storage import saved
 
 #: Vectors in one tree, in one page, and branches of an inner node.
-TREE, PAGE, BRANCHES = 4096, 256, 16
+TREE, PAGE, BRANCHES = 4096, 1024, 4
 QUERY_BLOCK = 1024
 
 
