@@ -73,38 +73,50 @@ class WordEncoder:
     """Encodes whole texts, running the tokenizer once for each distinct word.
 
     The tokenizer splits a text before every blank that a non-blank follows, so
-    words can be encoded apart and joined again. Texts with runs of white space
-    or unusual white space go to the tokenizer whole. Frequent words stay known
-    between calls; the store is emptied by halves when it is full.
+    words can be encoded apart and joined again. It also keeps plain letters
+    together and apart from a mark after them, so such words go straight to its
+    merge rules. Texts with runs of white space or unusual white space go to the
+    tokenizer whole. Frequent words stay known between calls; the store is
+    emptied by halves when it is full.
     """
 
     UNUSUAL = re.compile(r"\s\s|[^\S \n]|\x00")
     LIMIT = 400_000
+    #: The byte-level alphabet's letter for a blank.
+    BLANK = "\u0120"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
         self.line = self._whole("\n")
+        self.marks = {mark: self._whole(mark) for mark in ".,;:!?"}
         self.fixed = {"\n": self.line, "\x00": b"", "": self._whole(" ")}
         self.recent, self.older = dict(self.fixed), {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
+    def _letters(self, word: str) -> bytes:
+        """The ids of a blank and plain letters."""
+        return b"".join([token.id.to_bytes(4, "little") for token in self.merge(self.BLANK + word)])
+
     def _learn(self, words: set[str]) -> None:
-        missing = []
+        others = []
         for word in words:
             known = self.older.get(word)
             if known is None:
-                missing.append(word)
-            else:
-                self.recent[word] = known
-        end = int.from_bytes(self.line, "little")
-        for at in range(0, len(missing), 2000):
-            some = missing[at : at + 2000]
-            raw = self._whole("\n".join(w[1:] if w[0] == "\x00" else f" {w}" for w in some))
-            cuts = (4 * np.flatnonzero(np.frombuffer(raw, "<u4") == end)).tolist()
-            for word, a, b in zip(some, [-4, *cuts], [*cuts, len(raw)], strict=True):
+                mark = self.marks.get(word[-1], b"")
+                stem = word[:-1] if mark else word
+                if not (stem.isascii() and stem.isalpha()):
+                    others.append(word)
+                    continue
+                known = (self.recent.get(stem) or self._letters(stem)) + mark
+            self.recent[word] = known
+        if others:
+            raw = self._whole("\n".join(w[1:] if w[0] == "\x00" else f" {w}" for w in others))
+            cuts = (4 * np.flatnonzero(np.frombuffer(raw, "<u4") == int.from_bytes(self.line, "little"))).tolist()
+            for word, a, b in zip(others, [-4, *cuts], [*cuts, len(raw)], strict=True):
                 self.recent[word] = raw[a + 4 : b]
 
     def encode(self, text: str) -> bytes:
@@ -114,8 +126,12 @@ class WordEncoder:
         if len(self.recent) > self.LIMIT:
             self.recent, self.older = dict(self.fixed), self.recent
         words = ("\x00" + text.replace("\n", " \n \x00")).split(" ")
-        self._learn(set(words).difference(self.recent))
-        return b"".join([self.recent[w] for w in words])
+        codes = list(map(self.recent.get, words))
+        missing = {word for word, code in zip(words, codes) if code is None}
+        if missing:
+            self._learn(missing)
+            codes = [self.recent[word] if code is None else code for word, code in zip(words, codes)]
+        return b"".join(codes)
 
 
 _encoders: dict[int, WordEncoder] = {}
