@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weftgraph.operators.hubs import hub_salts, join_spread
+
 
 def endpoint_ids(edges: DataFrame) -> DataFrame:
     """Distinct ids among edge endpoints, as a column ``id``."""
@@ -118,11 +120,8 @@ class Graph:
             F.col("src").alias("_es"), F.col("dst").alias("_ed"),
             F.struct(F.col("src"), F.col("dst"), *[F.col(c) for c in eattrs]).alias("edge"),
         )
-        return (
-            e.join(s, F.col("_es") == F.col("_sid"))
-            .join(d, F.col("_ed") == F.col("_did"))
-            .select("src", "edge", "dst")
-        )
+        with_src = join_spread(e, "_es", "_ed", s, "_sid", hub_salts(e, "_es"))
+        return join_spread(with_src, "_ed", "_es", d, "_did", hub_salts(e, "_ed")).select("src", "edge", "dst")
 
     def map_vertices(self, **cols: Column) -> "Graph":
         """Recompute vertex attributes from column expressions."""

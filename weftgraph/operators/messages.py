@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.operators.graph import Graph
+from weftgraph.operators.hubs import hub_salts, join_spread
 from weftgraph.operators.layout import build_layout
 from weftgraph.operators.rounds import cut_lineage
 from weftgraph.session import ensure_checkpoint_dir
@@ -67,6 +68,7 @@ def propagate(
     eattrs = [c for c in edges.columns if c not in ("src", "dst")]
     layout = build_layout(edges, key="src", other="dst", partitions=partitions)
     parts = layout.partitions
+    receivers = hub_salts(edges, "dst")
     v = vertices.select("id", update(F.col("state"), initial_msg).alias("state"), F.lit(True).alias("_active"))
     v = cut_lineage(v.repartition(parts, "id"))
     rounds = 0
@@ -75,7 +77,7 @@ def propagate(
         s = senders.select(F.col("id").alias("_sid"), F.struct("id", "state").alias("_src"), F.col("_active").alias("_sa"))
         out = layout.join_on_key(s, "_sid", "inner", one_row_per_id=True)
         d = v.select(F.col("id").alias("_did"), F.struct("id", "state").alias("_dst"), F.col("_active").alias("_da"))
-        trip = out.join(d, F.col("dst") == F.col("_did"))
+        trip = join_spread(out, "dst", "src", d, "_did", receivers)
         if active == "either":
             trip = trip.filter(F.col("_sa") | F.col("_da"))
         edge = F.struct(F.col("src"), F.col("dst"), *[F.col(c) for c in eattrs])

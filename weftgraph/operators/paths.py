@@ -10,10 +10,10 @@ send along their out-edges.
 
 Scale notes: the edges are shuffled once into the salted layout, keyed by the
 endpoint the frontier leaves from; the label table holds one row per
-``(group, vertex)`` and is checkpointed in the shared folder every round, so
-each round shuffles only vertex-sized data: the frontier, the candidate
-labels (merged per vertex before they move) and the label table. Rounds are also saved as tables so a
-stopped job can resume. No path or frontier is collected to the driver; the
+``(group, vertex)`` reached so far and is checkpointed in the shared folder
+every round, so each round shuffles only the frontier, the candidate labels
+(merged per vertex before they move) and the label table. Rounds are also
+saved as tables so a stopped job can resume. No path or frontier is collected to the driver; the
 driver only learns how many labels changed.
 """
 
@@ -53,7 +53,6 @@ def path_layout(
 
 def _relax(
     layout: EdgeLayout,
-    targets: DataFrame,
     seeds: DataFrame,
     *,
     group: str | None,
@@ -66,29 +65,20 @@ def _relax(
 ) -> DataFrame:
     """The label table after relaxing to a fixpoint (or ``max_rounds`` rounds).
 
-    ``targets`` has the keys of every label row (``group``, ``id``); ``seeds``
-    the keys that start at distance 0. Returns keys, ``dist`` (null when not
-    reached), ``hops`` and, ``with_path``, ``path``.
+    ``seeds`` has the keys (``group``, ``id``) that start at distance 0. Returns
+    keys, ``dist``, ``hops`` and, ``with_path``, ``path`` of reached vertices.
     """
-    spark = targets.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(seeds.sparkSession)
     keys = ([group] if group else []) + ["id"]
     labels = ["dist", "hops"] + (["path"] if with_path else [])
     start = store.latest() or 0
     if start:
         state = store.load(start, "labels")
     else:
-        s = seeds.select(*keys).distinct().withColumn("_seed", F.lit(True))
-        state = targets.select(*keys).join(s, keys, "left")
-        seeded = F.col("_seed").isNotNull()
-        cols = {
-            "dist": F.when(seeded, F.lit(0.0)).cast("double"),
-            "hops": F.when(seeded, F.lit(0)).cast("int"),
-            "round": F.when(seeded, F.lit(0)).otherwise(F.lit(-1)),
-        }
+        cols = {"dist": F.lit(0.0), "hops": F.lit(0), "round": F.lit(0)}
         if with_path:
-            cols["path"] = F.when(seeded, F.array(F.col("id"))).cast(T.ArrayType(T.LongType()))
-        state = state.withColumns(cols).select(*keys, *labels, "round")
+            cols["path"] = F.array("id")
+        state = seeds.select(*keys).distinct().withColumns(cols).select(*keys, *labels, "round")
     state = cut_lineage(state.repartition(partitions, *keys))
     r = start
     while max_rounds is None or r < max_rounds:
@@ -113,7 +103,7 @@ def _relax(
             best = best.select(*keys, *[F.col(f"_b.{n}").alias(f"_n_{n}") for n in labels])
         else:
             best = cand.groupBy(*keys).agg(F.min("dist").alias("_n_dist"), F.min("hops").alias("_n_hops"))
-        j = state.join(best, keys, "left")
+        j = state.join(best, keys, "full")
         if with_path:
             improves = F.struct(*[F.col(f"_n_{n}") for n in labels]) < F.struct(*[F.col(n) for n in labels])
         else:
@@ -169,7 +159,6 @@ def shortest_paths(
     source is not a vertex. With ``allow_negative`` the job fails on a
     reachable negative cycle instead of looping.
     """
-    spark = graph.edges.sparkSession
     layout = path_layout(graph.edges, partitions, weight)
     parts = layout.partitions
     targets = graph.vertex_ids()
@@ -178,8 +167,9 @@ def shortest_paths(
     if allow_negative:
         limit = targets.count() + 1
     store = _fresh_store(graph.edges, state_dir, "paths", f"paths source={source} weight={weight} path={with_path}")
-    out = _relax(layout, targets, seeds, group=None, with_path=with_path, max_rounds=None,
-                 round_limit=limit, store=store, partitions=parts)
+    reached = _relax(layout, seeds, group=None, with_path=with_path, max_rounds=None,
+                     round_limit=limit, store=store, partitions=parts)
+    out = targets.join(reached, "id", "left")
     dist = F.coalesce(F.col("dist"), F.lit(INF)).alias("dist")
     if with_path:
         res = out.select("id", dist, F.coalesce("path", F.array().cast(T.ArrayType(T.LongType()))).alias("path"))
@@ -218,15 +208,14 @@ def multi_source_distances(
         return _detach(ids.limit(0).select(F.lit(None).cast("bigint").alias("source"), "id",
                                            F.lit(None).cast("double").alias("dist"),
                                            F.lit(None).cast("int").alias("hops")), layout)
-    targets = ids.select(F.explode(F.array(*[F.lit(s).cast("bigint") for s in src_list])).alias("source"), "id")
-    seeds = targets.filter(F.col("source") == F.col("id"))
+    seeds = ids.filter(F.col("id").isin(src_list)).select(F.col("id").alias("source"), "id")
     store = _fresh_store(
         graph.edges, state_dir, "multi-source",
-        f"multi sources={src_list} weight={weight} reverse={reverse} max={max_rounds}",
+        f"reached sources={src_list} weight={weight} reverse={reverse} max={max_rounds}",
     )
-    out = _relax(layout, targets, seeds, group="source", with_path=False, max_rounds=max_rounds,
+    out = _relax(layout, seeds, group="source", with_path=False, max_rounds=max_rounds,
                  round_limit=None, store=store, partitions=parts)
-    return _detach(out.filter(F.col("dist").isNotNull()).select("source", "id", "dist", "hops"), layout)
+    return _detach(out.select("source", "id", "dist", "hops"), layout)
 
 
 def landmark_distances(graph: Graph, landmarks: Sequence[int], partitions: int | None = None) -> DataFrame:

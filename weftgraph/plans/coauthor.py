@@ -86,6 +86,19 @@ def cheapest_in_edge(spark: SparkSession, folder: str) -> DataFrame:
     return best.select(F.col("dst").alias("author_id"), F.col("b.weight").alias("weight"), F.col("b.src").alias("src"))
 
 
+def author_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vertex: name, number of coauthors, the coauthor of greatest weight (ties to the least id), and PageRank."""
+    g = coauthor_graph(spark, folder, names=True)
+    pairs = symmetrize(g.edges).filter("src <> dst").groupBy("src", "dst").agg(F.max("weight").alias("weight"))
+    nearest = F.min(F.when(F.col("weight").isNotNull(), F.struct((-F.col("weight")).alias("w"), "dst")))
+    circle = pairs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("coauthors"), nearest.alias("near"))
+    rows = g.vertices.join(circle, "id", "left").join(_ranks(spark, folder), "id")
+    return rows.select(
+        F.col("id").alias("author_id"), "name", F.coalesce("coauthors", F.lit(0)).cast("bigint").alias("coauthors"),
+        F.col("near.dst").alias("closest"), "rank",
+    )
+
+
 def write_edge_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Edges as ``src dst`` text lines, readable by the whitespace edge-list reader."""
     e = coauthor_edges(spark, folder)

@@ -20,7 +20,7 @@ from weftgraph.plans.common import coauthor_edges, parsed_author_file, parsed_ed
 from weftgraph.plans.coauthor import influential_report
 from weftgraph.session import run_dir
 from weftgraph.sources.tables import read_table
-from weftgraph.sources.text import parse_follower_lines, parse_user_lines, read_edge_list
+from weftgraph.sources.text import parse_delimited_edges, parse_follower_lines, parse_user_lines, read_edge_list
 
 
 def _ingest(spark, rows, bad, job, out_dir):
@@ -41,6 +41,12 @@ def ingest_coauthor_file(spark: SparkSession, folder: str, out_dir: str | None =
     return _ingest(spark, rows, bad, "ingest-coauthors", out_dir)
 
 
+def ingest_unweighted_edges(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The edge file as ranking needs it: two ids a line, weight 0 and never read, plus a quarantine."""
+    rows, bad = parse_delimited_edges(read_table(spark, folder, "coauthor_lines"))
+    return _ingest(spark, rows.withColumn("weight", F.col("weight").cast("int")), bad, "ingest-unweighted", out_dir)
+
+
 def ingest_follower_file(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whitespace follower lines into edges of weight 1 plus a quarantine of
     invalid non-comment lines."""

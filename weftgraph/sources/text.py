@@ -163,6 +163,13 @@ def read_edges(
     lines = read_lines(spark, path)
     if sep == "\t" and weight_field == 2:
         return parse_edge_lines(lines)
+    return parse_delimited_edges(lines, sep, weight_field, default_weight)
+
+
+def parse_delimited_edges(
+    lines: DataFrame, sep: str = "\t", weight_field: int | None = None, default_weight: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Delimited ``src``, ``dst`` lines into ``(src, dst, weight)``; by default the weight is never read."""
     df = lines.withColumn("_f", F.split(F.col("line"), re.escape(sep), -1))
     n = F.size("_f")
     need = 2 if weight_field is None else max(2, weight_field) + 1
