@@ -25,3 +25,8 @@ def decimal_text(col: Column) -> Column:
 def path_text(path: Column, sep: str = ", ") -> Column:
     """A route array as ids joined by a separator."""
     return F.array_join(F.transform(path, lambda x: x.cast("string")), sep)
+
+
+def plain_name(name: Column) -> Column:
+    """A name for comparison: lower case, each run of white space one blank, none at the ends."""
+    return F.lower(F.trim(F.regexp_replace(name, r"\p{IsWhite_Space}+", " ")))

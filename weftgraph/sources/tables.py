@@ -1,10 +1,22 @@
-"""Named Parquet tables in a folder."""
+"""The tables of a folder of Parquet files, and tables written on the way to a result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weftgraph.session import run_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def saved(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and return it as read back.
+
+    Later readers neither recompute it nor depend on the executors that made it.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.option("compression", compression).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
