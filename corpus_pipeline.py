@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from weftgraph.llm import language_id, raking, simhash, tiling
 from weftgraph.llm.queries import MIXTURE, stored_tokens
-from weftgraph.llm.storage import documents, saved
-from weftgraph.sources.tables import read_table
+from weftgraph.llm.storage import documents
+from weftgraph.sources.tables import read_table, saved
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftgraph.llm.storage import saved, unit_hash
+from weftgraph.llm.storage import unit_hash
+from weftgraph.sources.tables import saved
 
 SLOTS = 4096
 UNKNOWN = "und"

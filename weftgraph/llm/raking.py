@@ -14,7 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftgraph.llm.storage import saved, unit_hash
+from weftgraph.llm.storage import unit_hash
+from weftgraph.sources.tables import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 

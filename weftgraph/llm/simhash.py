@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftgraph.llm.components import components, local_groups
-from weftgraph.llm.storage import saved
+from weftgraph.operators.components import components
+from weftgraph.sources.tables import saved
 
 #: Fingerprints compared as one block; larger buckets are split into parts that meet pairwise.
 BLOCK = 2048
@@ -91,6 +91,19 @@ def close_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
+def local_groups(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least index in each index's group, for links between 0..n-1."""
+    heads = np.arange(n)
+    while True:
+        before = heads.copy()
+        low = np.minimum(heads[left], heads[right])
+        np.minimum.at(heads, heads[left], low)
+        np.minimum.at(heads, heads[right], low)
+        heads = heads[heads]
+        if (heads == before).all():
+            return heads
+
+
 def _stars(prints: np.ndarray, radius: int) -> pd.DataFrame:
     """For each fingerprint linked to a smaller-indexed group head, the pair (src, dst)."""
     heads = local_groups(len(prints), *close_pairs(prints, radius))

@@ -1,24 +1,13 @@
-"""Intermediate tables in the shared folder, and small column helpers."""
+"""The documents table and small column helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.session import run_dir
 from weftgraph.sources.tables import read_table
 
 
-def saved(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
-    """Write ``df`` once to a fresh shared folder and return it as read back.
-
-    Later readers neither recompute it nor depend on the executors that made it.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
