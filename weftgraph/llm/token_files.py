@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -73,24 +74,24 @@ class WordEncoder:
     """Encodes whole texts, running the tokenizer once for each distinct word.
 
     The tokenizer splits a text before every blank that a non-blank follows, so
-    words can be encoded apart and joined again. It also keeps plain letters
-    together and apart from a mark after them, so such words go straight to its
-    merge rules. Texts with runs of white space or unusual white space go to the
+    words can be encoded apart and joined again. It also keeps letters together
+    and apart from the marks after them, so words of Latin letters go straight
+    to its merge rules. Texts with runs of white space or unusual white space go to the
     tokenizer whole. Frequent words stay known between calls; the store is
     emptied by halves when it is full.
     """
 
-    UNUSUAL = re.compile(r"\s\s|[^\S \n]|\x00")
+    UNUSUAL = re.compile(r"[\s\x00](?:(?<=[^ \n])|\s)")
     LIMIT = 400_000
-    #: The byte-level alphabet's letter for a blank.
-    BLANK = "\u0120"
+    #: The byte-level alphabet: bytes without a visible Latin-1 character are numbered from 256.
+    ALPHABET = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or b >= 161 and b != 173))}
+    AFTER_LATIN = "\u0250"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
         self.line = self._whole("\n")
-        self.marks = {mark: self._whole(mark) for mark in ".,;:!?"}
         self.fixed = {"\n": self.line, "\x00": b"", "": self._whole(" ")}
         self.recent, self.older = dict(self.fixed), {}
 
@@ -98,20 +99,29 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _letters(self, word: str) -> bytes:
-        """The ids of a blank and plain letters."""
-        return b"".join([token.id.to_bytes(4, "little") for token in self.merge(self.BLANK + word)])
+        """The ids of a blank and letters."""
+        spelled = chr(self.ALPHABET[32]) + (word if word.isascii() else word.encode().decode("latin-1").translate(self.ALPHABET))
+        return b"".join([token.id.to_bytes(4, "little") for token in self.merge(spelled)])
+
+    def _marks(self, marks: str) -> bytes:
+        """The ids of marks without a blank before them."""
+        known = self.recent.get("\x00" + marks)
+        if known is None:
+            known = self.recent["\x00" + marks] = self._whole(marks)
+        return known
 
     def _learn(self, words: set[str]) -> None:
         others = []
         for word in words:
             known = self.older.get(word)
             if known is None:
-                mark = self.marks.get(word[-1], b"")
-                stem = word[:-1] if mark else word
-                if not (stem.isascii() and stem.isalpha()):
+                stem = word.rstrip(punctuation)
+                if not (stem.isalpha() and (stem.isascii() or max(stem) < self.AFTER_LATIN)):
                     others.append(word)
                     continue
-                known = (self.recent.get(stem) or self._letters(stem)) + mark
+                known = self.recent.get(stem) or self._letters(stem)
+                if len(stem) < len(word):
+                    known += self._marks(word[len(stem) :])
             self.recent[word] = known
         if others:
             raw = self._whole("\n".join(w[1:] if w[0] == "\x00" else f" {w}" for w in others))
@@ -126,12 +136,10 @@ class WordEncoder:
         if len(self.recent) > self.LIMIT:
             self.recent, self.older = dict(self.fixed), self.recent
         words = ("\x00" + text.replace("\n", " \n \x00")).split(" ")
-        codes = list(map(self.recent.get, words))
-        missing = {word for word, code in zip(words, codes) if code is None}
+        missing = set(words).difference(self.recent)
         if missing:
             self._learn(missing)
-            codes = [self.recent[word] if code is None else code for word, code in zip(words, codes)]
-        return b"".join(codes)
+        return b"".join(map(self.recent.__getitem__, words))
 
 
 _encoders: dict[int, WordEncoder] = {}
