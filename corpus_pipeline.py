@@ -34,9 +34,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that sources, languages and text forms come closer to equal shares."""
+    """Draw or repeat documents so that sources, languages and text forms come closer to equal shares."""
     rows = docs.withColumn("topic", raking.text_form(F.col("text")))
-    return raking.mixture(rows, MIXTURE).where("sampled").select(*docs.columns)
+    drawn = raking.mixture(rows, MIXTURE).where("sampled")
+    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

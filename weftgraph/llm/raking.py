@@ -2,9 +2,10 @@
 
 Tokens are summed into cells, one for each combination of source, language
 and topic. Raking scales the cells until their sums agree with the target
-share of every source, language and topic at once. A document's chance to be
-drawn is proportional to its cell's scale, so the expected mixture has the
-target shares.
+share of every source, language and topic at once. A cell's scale is the number
+of copies expected of each of its documents: a document with 0.8 is kept four
+times in five, and one with 2.5 comes two or three times. So the expected
+mixture has the target shares and the wanted size, however rare a cell is.
 """
 
 from __future__ import annotations
@@ -59,25 +60,29 @@ def rake(cells: DataFrame, temperatures: Mapping[str, float], mass: str = "token
     return fitted.select(*cells.columns, "scale")
 
 
-def mixture(docs: DataFrame, temperatures: Mapping[str, float], key: str = "doc_id", text: str = "text", seed: int = 7) -> DataFrame:
-    """``docs`` with columns n_tokens, weight, probability and sampled.
+def mixture(docs: DataFrame, temperatures: Mapping[str, float], key: str = "doc_id", text: str = "text", seed: int = 7, size: float = 1.0) -> DataFrame:
+    """``docs`` with columns n_tokens, weight, probability, copies and sampled.
 
-    ``weight`` is the cell's scale, ``probability`` that scale over the largest
-    one, and ``sampled`` whether a number drawn from the key and the text falls
-    below it: the same row is always decided alike. Texts without words carry no tokens
-    and take the scale of their cell, or 1 where the whole cell is empty.
+    The mixture is expected to hold ``size`` times the tokens of ``docs``.
+    ``weight`` is the expected number of copies, the cell's scale times
+    ``size``; ``copies`` is that number rounded up or down by a number drawn
+    from the key and the text, so the same row is always decided alike.
+    ``sampled`` tells whether there is any copy, and ``probability`` its chance.
+    Texts without words carry no tokens and take the scale of their cell, or 1
+    where the whole cell is empty.
     """
     counted = docs.withColumn("n_tokens", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
     names = list(temperatures)
     cells = counted.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"))
     scaled = rake(saved(cells.where("tokens > 0"), "cells"), temperatures).select(*[F.col(c).alias(f"_cell_{c}") for c in names], F.col("scale").alias("_scale"))
-    top = scaled.agg(F.max("_scale")).first()[0] or 1.0
     same = [counted[c].eqNullSafe(scaled[f"_cell_{c}"]) for c in names]
-    weight = F.coalesce(F.col("_scale"), F.lit(1.0))
+    weight = F.coalesce(F.col("_scale"), F.lit(1.0)) * size
+    drawn = unit_hash(key, F.xxhash64(text), seed=seed) < F.col("weight") - F.floor("weight")
     return (
         counted.join(scaled, same, "left")
         .withColumn("weight", weight)
-        .withColumn("probability", F.least(F.col("weight") / top, F.lit(1.0)))
-        .withColumn("sampled", unit_hash(key, F.xxhash64(text), seed=seed) < F.col("probability"))
+        .withColumn("probability", F.least("weight", F.lit(1.0)))
+        .withColumn("copies", (F.floor("weight") + drawn.cast("int")).cast("int"))
+        .withColumn("sampled", F.col("copies") > 0)
         .drop("_scale", *[f"_cell_{c}" for c in names])
     )
