@@ -10,6 +10,7 @@ mixture has the target shares and the wanted size, however rare a cell is.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +40,8 @@ def rake(cells: DataFrame, temperatures: Mapping[str, float], mass: str = "token
     its present share raised to the column's temperature, made to sum to one: 1
     keeps the present mixture and 0 makes all values equal. Null is a value like
     any other. Sweeps end when no share moves by more than ``tolerance`` of itself.
+    A warning names the columns where a share is still over 1 % off its target,
+    as happens where no scales can meet all targets.
     """
     fitted = cells.withColumn("scale", F.lit(1.0))
     for column, temperature in temperatures.items():
@@ -57,6 +60,11 @@ def rake(cells: DataFrame, temperatures: Mapping[str, float], mass: str = "token
         moved = fitted.agg(F.max(F.abs(F.col("scale") / F.col("_before") - 1))).first()[0]
         if moved is None or moved <= tolerance:
             break
+    reached = {c: F.sum(F.col(mass) * F.col("scale")).over(Window.partitionBy(c)) / (F.col(f"_{c}_share") * total) for c in temperatures}
+    errors = fitted.select(*[F.abs(r - 1).alias(c) for c, r in reached.items()]).agg(*[F.max(c).alias(c) for c in reached]).first()
+    missed = [f"{c} by {errors[c]:.1%}" for c in reached if (errors[c] or 0) > 0.01]
+    if missed:
+        warnings.warn(f"shares miss their targets: {', '.join(missed)}", stacklevel=2)
     return fitted.select(*cells.columns, "scale")
 
 
