@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.llm import language_id, metric_tree, passages, personal_data, ppm, raking, simhash, tiling, token_files, windows
+from weftgraph.llm import language_id, metric_tree, passages, personal_data, ppm, raking, shards, simhash, tiling, token_files, windows
 from weftgraph.llm.storage import documents, id_remainder
 from weftgraph.session import run_dir
 from weftgraph.sources.tables import read_table
@@ -78,3 +78,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size and digest after removal of all 400-byte strings that occur more than once."""
     return passages.without_repeats(documents(spark, folder))
+
+
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of near equal bytes: each one's size, checksum, shard and slot."""
+    placed = shards.into_shards(documents(spark, folder), 40)
+    checksum = F.crc32(F.coalesce("document.text", F.lit("")).cast("binary")).alias("text_crc32")
+    return placed.select(
+        "document.doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
