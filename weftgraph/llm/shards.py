@@ -13,7 +13,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from weftgraph.sources.tables import temporary
@@ -29,6 +29,10 @@ def _mark(place: int) -> tuple[int, int]:
     return place // _WHOLE - _HALF, place % _WHOLE - _HALF
 
 
+def _place(mark: Row) -> int:
+    return (mark["text_hash"] + _HALF) * _WHOLE + mark["key_hash"] + _HALF
+
+
 def _passed(number: int) -> Column:
     """How many of the ``number`` sorted ``marks`` are at or before ``place``, by binary search."""
 
@@ -45,44 +49,42 @@ def _table(keys: DataFrame, marks: list[int], **columns: list[int]) -> DataFrame
     return F.broadcast(keys.sparkSession.createDataFrame([([_mark(m) for m in marks], *columns.values())], schema))
 
 
-def _below(keys: DataFrame, marks: list[int]) -> list[tuple[int, int]]:
-    """The exact bytes and rows before each of the sorted ``marks``, and in all."""
+def _below(keys: DataFrame, marks: list[int]) -> list[tuple[int, int, int, int]]:
+    """For each of the sorted ``marks`` and the end: exact bytes and rows before it, and the
+    least and greatest place of the rows since the mark before it."""
     gaps = keys.crossJoin(_table(keys, marks)).groupBy(_passed(len(marks)).alias("gap"))
-    sums = {r["gap"]: (r["size"], r["rows"]) for r in gaps.agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()}
-    return list(accumulate((sums.get(gap, (0, 0)) for gap in range(len(marks) + 1)), lambda a, b: (a[0] + b[0], a[1] + b[1])))
+    sums = gaps.agg(F.sum("size"), F.count(F.lit(1)), F.min("place"), F.max("place")).collect()
+    found = {r[0]: (r[1], r[2], _place(r[3]), _place(r[4])) for r in sums}
+    gaps = (found.get(gap, (0, 0, 0, 0)) for gap in range(len(marks) + 1))
+    return list(accumulate(gaps, lambda a, b: (a[0] + b[0], a[1] + b[1], *b[2:])))
 
 
 def splitters(keys: DataFrame, parts: int, tolerance: float) -> list[tuple[int, int]]:
     """(place, rows before it) of the ``parts - 1`` boundaries that cut ``keys(place, size)`` into equal bytes.
 
     A boundary is settled once the bytes before it miss their target by at most
-    ``tolerance`` of a part, or when no row is left between it and the next one.
+    ``tolerance`` of a part, or when no two rows between it and the next one can be parted.
     """
-    total = _below(keys, [])[-1]
-    known = {0: (0, 0), _END: total}
-    targets = [total[0] * i / parts for i in range(1, parts)]
+    marks = []
     while True:
-        places = sorted(known)
-        sizes = [known[p][0] for p in places]
-        chosen, near, probes = [], {0, _END}, {}
-        for target in targets:
+        known = dict(zip([0, *marks, _END], [(0, 0, 0, 0), *_below(keys, marks)]))
+        places, sizes, whole = list(known), [counts[0] for counts in known.values()], known[_END][0]
+        chosen, near, probes = [], set(), {}
+        for target in (whole * i / parts for i in range(1, parts)):
             after = min(bisect_right(sizes, target), len(places) - 1)
             low, high = places[after - 1], places[after]
             near |= {low, high}
             chosen.append(min(low, high, key=lambda p: abs(known[p][0] - target)))
-            missed = abs(known[chosen[-1]][0] - target) > tolerance * total[0] / parts
-            if missed and high - low > 1 and known[high][1] - known[low][1] > 1:
-                probes[low, high] = probes.get((low, high), 0) + PROBES
+            first, last = known[high][2:]
+            if first < last and abs(known[chosen[-1]][0] - target) > tolerance * whole / parts:
+                probes[first, last] = probes.get((first, last), 0) + PROBES
         if not probes:
             return [(place, known[place][1]) for place in chosen]
-        marks = set()
-        for (low, high), number in probes.items():
-            steps = [low + (high - low) * i // (number + 1) for i in range(1, number + 1)]
-            # Between texts, while there is room: copies then stay together.
-            whole = {s // _WHOLE * _WHOLE for s in steps}
-            marks |= {m for m in (whole if high - low > 2 * _WHOLE else steps) if low < m < high}
-        marks = sorted(marks)
-        known = {p: known[p] for p in near} | dict(zip(marks, _below(keys, marks)))
+        for (first, last), number in probes.items():
+            steps = {first + (last - first) * i // number for i in range(1, number + 1)}
+            # Between texts where there are several: copies then stay together.
+            near |= steps if first // _WHOLE == last // _WHOLE else {s // _WHOLE * _WHOLE for s in steps}
+        marks = sorted(near - {0, _END})
 
 
 def into_shards(
