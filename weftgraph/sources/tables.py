@@ -26,10 +26,13 @@ def saved(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
 
 
 @contextmanager
-def temporary(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """:func:`saved` for a table that only the enclosed steps read; its files are removed after them."""
+def temporary(df: DataFrame, name: str, *partition_by: str) -> Iterator[DataFrame]:
+    """:func:`saved` for a table that only the enclosed steps read; its files are removed after them.
+
+    Columns of ``partition_by``, the last ones of ``df``, become folders.
+    """
     spark, folder = df.sparkSession, run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(folder)
     try:
         yield spark.read.schema(df.schema).parquet(folder)
     finally:
