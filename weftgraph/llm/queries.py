@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.llm import language_id, metric_tree, passages, personal_data, ppm, raking, shards, simhash, tiling, token_files, windows
+from weftgraph.llm import language_id, metric_tree, passages, personal_data, phrases, ppm, raking, shards, simhash, tiling, token_files, windows
 from weftgraph.llm.storage import documents, id_remainder
 from weftgraph.session import run_dir
 from weftgraph.sources.tables import read_table
@@ -87,3 +87,9 @@ def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "document.doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words, with the counts behind their scores."""
+    found = phrases.collocations(documents(spark, folder), F.coalesce("lang", F.lit("und")))
+    return found.withColumnRenamed("group", "lang").withColumn("rank", F.col("rank").cast("long"))
