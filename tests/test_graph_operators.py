@@ -91,7 +91,7 @@ def test_hub_is_split_and_pagerank_matches_python(spark):
     e = spark.createDataFrame(rows, "src long, dst long")
     layout = build_layout(e, "src", "dst", partitions=8)
     assert layout.split.count() == 1
-    assert layout.hot.select("_salt").distinct().count() > 1
+    assert layout.kept.select("_salt").distinct().count() > 1
     g = Graph.from_edges(e)
     want = brute.pagerank({v for r in rows for v in r}, rows)
     for parts in (1, 8):

@@ -56,13 +56,13 @@ def test_round_plan_does_not_move_edges(spark):
     layout = rank_layout(e, None)
 
     def moves(kept):
-        step = kept.join_on_key(ranks, "id", "left", one_row_per_id=True).groupBy("dst").agg(F.sum("rank"))
+        step = kept.join_on_key(ranks, "id", "left").groupBy("dst").agg(F.sum("rank"))
         planned = step._jdf.queryExecution().executedPlan()  # not run yet, so the whole tree is there
         assert not any(n in planned.toString() for n in PYTHON_NODES)
         return _shuffled_below_join(planned.executedPlan() if planned.nodeName() == "AdaptiveSparkPlan" else planned)
 
     assert not moves(layout)
-    assert moves(replace(layout, plain=layout.plain.repartition(5, layout.other)))  # a plan that does shuffle them
+    assert moves(replace(layout, kept=layout.kept.repartition(5, layout.other)))  # a plan that does shuffle them
 
 
 def test_hot_keys_are_few(spark):

@@ -1,17 +1,15 @@
 """Skew-aware edge layout shared by the iterative operators.
 
 Iterative jobs join a vertex-sized table (ranks, a frontier) with the edges on
-one endpoint every round. The edges are therefore shuffled once and kept, in
-two parts:
-
-- ``plain``: edges of ordinary keys, hash-partitioned by ``key`` and kept.
-  Joining a vertex table shuffles only the vertex table, which is built into
-  a hash table per partition.
-- ``hot``: edges of keys holding more than one partition's fair share of the
-  rows (the hub authors). They are split over several salts by a hash of the
-  other endpoint and partitioned by ``(key, salt)``; only the few vertex rows
-  of hot keys are copied once per salt and shuffled, so no task holds a hub's
-  whole neighbourhood.
+one endpoint every round. The edges are therefore shuffled once and kept, hashed
+by ``key``. Joining a vertex table shuffles only the vertex table, which is built
+into a hash table per partition.
+
+Some keys (the hub authors) hold more than one partition's fair share of the
+rows. Their edges are split over several salts by a hash of the other endpoint, and
+the vertex row of such a key is copied once per salt, so no task holds a hub's
+whole neighbourhood. The vertex table is still read once per round, so several
+rounds can be chained before one is saved.
 
 The table of hot keys has fewer rows than there are partitions (each holds
 more than ``1/partitions`` of all rows), so broadcasting it is safe at any
@@ -34,15 +32,14 @@ SALT = "_salt"
 
 @dataclass
 class EdgeLayout:
-    """Edges kept by ``key``: ``plain`` and ``hot`` parts plus the hot keys.
+    """Edges kept by ``key``, with the hot keys.
 
-    Both parts have columns ``key``, ``other``, the aggregated edge values,
-    and ``_deg`` (rows with that key) when built ``with_degree``; ``hot`` also
+    ``kept`` has columns ``key``, ``other``, the aggregated edge values, and
+    ``_deg`` (rows with that key) when built ``with_degree``; with hot keys it also
     has ``_salt``. ``split`` has ``_hk`` (key), ``_nsalt`` and ``_hdeg``.
     """
 
-    plain: DataFrame
-    hot: DataFrame
+    kept: DataFrame
     split: DataFrame
     key: str
     other: str
@@ -53,32 +50,26 @@ class EdgeLayout:
     @property
     def edges(self) -> DataFrame:
         """All kept edge rows (without the salt)."""
-        return self.plain.unionByName(self.hot.drop(SALT))
+        return self.kept.drop(SALT)
 
-    def join_on_key(self, df: DataFrame, id_col: str, how: str = "inner", one_row_per_id: bool = False) -> DataFrame:
+    def join_on_key(self, df: DataFrame, id_col: str, how: str = "inner") -> DataFrame:
         """Join vertex rows to their edges on ``key``; the edges never move.
 
         ``how="left"`` keeps every edge row (vertex columns null when absent).
-        With ``one_row_per_id`` the copies of hot-key rows number at most
-        about twice the partition count, so they are broadcast.
         """
         if how not in ("inner", "left"):
             raise ValueError("how must be 'inner' or 'left'")
+        same = F.col(self.key) == F.col(id_col)
+        if self.hot_keys:
+            salts = df.join(F.broadcast(self.split.select("_hk", "_nsalt")), F.col(id_col) == F.col("_hk"), "left")
+            df = salts.withColumn("_vsalt", F.explode(F.sequence(F.lit(0), F.coalesce("_nsalt", F.lit(1)) - 1))).drop("_hk", "_nsalt")
+            same = same & (F.col(SALT) == F.col("_vsalt"))
         # The vertex side is the hash-join build side: one partition of it
         # holds about 1/partitions of the vertices.
-        a = self.plain.join(df.hint("shuffle_hash"), F.col(self.key) == F.col(id_col), how)
-        if not self.hot_keys:
-            return a
-        hot_rows = df.join(F.broadcast(self.split.select("_hk", "_nsalt")), F.col(id_col) == F.col("_hk"), "inner")
-        fanned = hot_rows.withColumn("_vsalt", F.explode(F.sequence(F.lit(0), F.col("_nsalt") - 1))).drop("_hk", "_nsalt")
-        if one_row_per_id:
-            fanned = F.broadcast(fanned)
-        b = self.hot.join(fanned, (F.col(self.key) == F.col(id_col)) & (F.col(SALT) == F.col("_vsalt")), how)
-        return a.unionByName(b.drop(SALT, "_vsalt"))
+        return self.kept.join(df.hint("shuffle_hash"), same, how).drop(SALT, "_vsalt")
 
     def unpersist(self) -> None:
-        self.plain.unpersist()
-        self.hot.unpersist()
+        self.kept.unpersist()
         self.split.unpersist()
 
 
@@ -127,29 +118,23 @@ def build_layout(
     )
     # Fewer hot keys than partitions: each holds more than total/partitions rows.
     hot_keys = split.count()
-    e = edges.join(F.broadcast(split), F.col(key) == F.col("_hk"), "left")
-    aggs = dict(aggs or {})
+    by = [key, SALT] if hot_keys else [key]
+    kept, aggs = edges, dict(aggs or {})
+    if hot_keys:
+        kept = kept.join(F.broadcast(split), F.col(key) == F.col("_hk"), "left").drop("_hk")
+        kept = kept.withColumn(SALT, F.coalesce(F.pmod(F.xxhash64(F.col(other)), F.col("_nsalt")), F.lit(0)).cast("int")).drop("_nsalt")
+        if aggs or with_degree:
+            aggs["_hdeg"] = F.max("_hdeg")
     if with_degree:
         aggs["_rows"] = F.count(F.lit(1))
-
-    plain = e.filter(F.col("_hk").isNull()).drop("_hk", "_nsalt", "_hdeg").repartition(partitions, F.col(key))
+    kept = kept.repartition(partitions, *by)
     if aggs:
-        plain = plain.groupBy(key, other).agg(*[c.alias(n) for n, c in aggs.items()])
+        kept = kept.groupBy(*by, other).agg(*[c.alias(n) for n, c in aggs.items()])
     if with_degree:
-        plain = plain.withColumn("_deg", F.sum("_rows").over(Window.partitionBy(key))).drop("_rows")
+        own = F.sum("_rows").over(Window.partitionBy(*by))
+        kept = kept.withColumn("_deg", F.coalesce("_hdeg", own) if hot_keys else own).drop("_rows")
     else:
-        plain = plain.sortWithinPartitions(key)
-
-    salt = F.pmod(F.xxhash64(F.col(other)), F.col("_nsalt")).cast("int")
-    hot = e.filter(F.col("_hk").isNotNull()).withColumn(SALT, salt).repartition(partitions, F.col(key), F.col(SALT))
-    if aggs:
-        hot = hot.groupBy(key, SALT, other).agg(*[c.alias(n) for n, c in aggs.items()], F.max("_hdeg").alias("_hdeg"))
-    if with_degree:
-        hot = hot.withColumn("_deg", F.col("_hdeg")).drop("_rows")
-    hot = hot.drop("_hk", "_nsalt", "_hdeg").sortWithinPartitions(key, SALT)
-
-    plain = plain.persist(level)
-    hot = hot.persist(level)
-    plain.count()
-    hot.count()
-    return EdgeLayout(plain=plain, hot=hot, split=split, key=key, other=other, partitions=partitions, rows=total, hot_keys=hot_keys)
+        kept = kept.sortWithinPartitions(*by)
+    kept = kept.drop("_hdeg").persist(level)
+    kept.count()
+    return EdgeLayout(kept=kept, split=split, key=key, other=other, partitions=partitions, rows=total, hot_keys=hot_keys)

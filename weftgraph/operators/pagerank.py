@@ -82,16 +82,14 @@ def pagerank(
         if ranks is None:
             contrib = layout.edges.select("dst", (_share() * F.lit(default)).alias("c"))
         else:
-            joined = layout.join_on_key(ranks, "id", how="left", one_row_per_id=True)
+            joined = layout.join_on_key(ranks, "id", how="left")
             contrib = joined.select("dst", (F.coalesce("rank", F.lit(default)) * _share()).alias("c"))
         ranks = contrib.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("rank")
         )
         done = i + 1
         cutting = done % save_every == 0 or done == iterations
-        # With hub keys the rank table feeds both parts of the next join, so
-        # it is kept every round; otherwise some rounds chain before the next cut.
-        if layout.hot_keys or cutting:
+        if cutting:
             ranks = cut_lineage(ranks)
         if cutting and state_dir:
             store.save(done, {"ranks": ranks})
@@ -145,7 +143,7 @@ def pagerank_until_converged(
             senders = deltas[-1].filter(F.col("delta") > F.lit(tol))
             if senders.isEmpty():
                 break
-            joined = layout.join_on_key(senders, "id", how="inner", one_row_per_id=True)
+            joined = layout.join_on_key(senders, "id", how="inner")
             msgs = joined.select("dst", (F.col("delta") * _share()).alias("m"))
         new = msgs.groupBy(F.col("dst").alias("id")).agg((F.lit(1.0 - reset) * F.sum("m")).alias("delta"))
         k += 1
