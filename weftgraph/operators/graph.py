@@ -79,8 +79,14 @@ class Graph:
 
     # ------------------------------------------------------------------ views
     def cache(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "Graph":
+        """The same graph, kept by the executors once computed, for jobs that read it several times."""
         return Graph(self.vertices.persist(level), self.edges.persist(level))
 
+    def release(self) -> None:
+        """Give up what :meth:`cache` keeps."""
+        self.vertices.unpersist()
+        self.edges.unpersist()
+
     def vertex_ids(self) -> DataFrame:
         return self.vertices.select("id")
 

@@ -16,11 +16,13 @@ from weftgraph.operators.graph import Graph
 from weftgraph.operators.pagerank import pagerank
 from weftgraph.operators.paths import shortest_paths
 from weftgraph.operators.rounds import edge_identity
-from weftgraph.plans.common import coauthor_edges, parsed_author_file, parsed_edge_file, publish, publish_lines
+from weftgraph.plans.common import coauthor_edges, coauthor_graph, parsed_author_file, parsed_edge_file, publish, publish_lines
 from weftgraph.plans.coauthor import influential_report
 from weftgraph.session import run_dir
+from weftgraph.sources.adjacency import adjacency_lines, parse_adjacency_lines
+from weftgraph.sources.buckets import store_by_source, stored_by_source
 from weftgraph.sources.tables import read_table
-from weftgraph.sources.text import parse_delimited_edges, parse_follower_lines, parse_user_lines, read_edge_list
+from weftgraph.sources.text import parse_delimited_edges, parse_follower_lines, parse_user_lines, read_edge_list, read_lines
 
 
 def _ingest(spark, rows, bad, job, out_dir):
@@ -103,3 +105,45 @@ def degrees_from_text_files(spark: SparkSession, folder: str, out_dir: str | Non
         raise ValueError(f"the edges read from {path} differ from the table's")
     ends = loaded.select(F.explode(F.array(F.struct(F.col("src").alias("vertex_id"), F.lit(1).alias("out")), F.struct(F.col("dst").alias("vertex_id"), F.lit(0).alias("out")))).alias("e"))
     return ends.groupBy("e.vertex_id").agg(F.sum("e.out").alias("out_degree"), F.sum(1 - F.col("e.out")).alias("in_degree"))
+
+
+def corrected_author_names(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every author's name, corrected from the raw author file where that has one.
+
+    Writes the invalid lines, and the ids in the file that the graph lacks.
+    """
+    out = out_dir or run_dir(spark, "corrected-names")
+    lines, bad = parsed_author_file(spark, folder)
+    publish(spark, bad, "corrected-names", out, "quarantine")
+    given = lines.where(F.trim("name") != "").groupBy(F.col("author_id").alias("id")).agg(F.min("name").alias("given"))
+    graph = coauthor_graph(spark, folder, names=True).map_vertices(old=F.col("name"))
+    missing = lines.select(F.col("author_id").alias("id")).distinct().join(graph.vertex_ids(), "id", "left_anti")
+    publish(spark, missing, "corrected-names", out, "unknown_ids")
+    fixed = graph.join_vertices(given, name=F.col("given")).map_vertices(corrected=F.col("name") != F.col("old"))
+    return fixed.vertices.select(F.col("id").alias("author_id"), "name", "corrected")
+
+
+def graph_as_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write each author's coauthors as JSON lines, and load the edges back from them.
+
+    Lines that are no such objects are set aside. Fails if the loaded edges,
+    repeats included, are not those of the table.
+    """
+    out = out_dir or run_dir(spark, "json")
+    graph = coauthor_graph(spark, folder, names=True).cache()
+    path = publish_lines(spark, adjacency_lines(graph), "json", out)
+    rows, bad = parse_adjacency_lines(read_lines(spark, path))
+    publish(spark, bad, "json", out, "quarantine")
+    loaded = publish(spark, rows, "json", out, "edges")
+    written = edge_identity(graph.edges.select("src", "dst", "weight"))
+    graph.release()
+    if edge_identity(loaded.where("dst is not null").select("src", "dst", "weight")) != written:
+        raise ValueError(f"the edges read from {path} differ from the table's")
+    return loaded
+
+
+def edges_by_source(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The co-author edges stored in buckets by source, as a later session reads them."""
+    path = f"{out_dir or run_dir(spark, 'edges-by-source')}/edges"
+    store_by_source(coauthor_edges(spark, folder), path)
+    return stored_by_source(spark.newSession(), path)
