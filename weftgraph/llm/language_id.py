@@ -26,7 +26,7 @@ from weftgraph.sources.tables import saved
 
 SLOTS = 4096
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,6 +45,11 @@ _STRETCH = 1 << 22
 _LENGTHS = (8, 16, 32, 64, 128, 256, 512, 1024, 2048)
 
 
+def has_letter(text: str) -> bool:
+    """Whether ``text`` holds a letter; fractions and numbers in circles are none."""
+    return any(found[0].isalpha() for found in _MAYBE_LETTER.finditer(text))
+
+
 def sequence_counts(text: str) -> np.ndarray:
     """How often each slot's letter sequences occur in the whole text."""
     raw = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
@@ -146,7 +151,7 @@ def fit_languages(
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[[bool(_LETTER.search(t)) for t in batch["text"]]]
+            batch = batch[[has_letter(t) for t in batch["text"]]]
             vectors = [sequence_counts(t).astype(np.int32).tobytes() for t in batch["text"]]
             yield pd.DataFrame({"lang": batch["lang"], "counts": vectors})
 
@@ -192,7 +197,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
         for batch in batches:
             langs = np.full(len(batch), UNKNOWN, object)
             scores, rejected = np.zeros(len(batch)), np.ones(len(batch), bool)
-            usable = [i for i, t in enumerate(batch) if t is not None and _LETTER.search(t)]
+            usable = [i for i, t in enumerate(batch) if t is not None and has_letter(t)]
             for at in range(0, len(usable) if model.languages else 0, 256):
                 rows = usable[at : at + 256]
                 best, cosines, rejected[rows] = model.nearest([batch.iloc[i] for i in rows])

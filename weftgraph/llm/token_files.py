@@ -76,8 +76,8 @@ class WordEncoder:
     The tokenizer splits a text before every blank that a non-blank follows, so
     words can be encoded apart and joined again. It also keeps letters together
     and apart from the marks after them, so words of Latin letters go straight
-    to its merge rules. Texts with runs of white space or unusual white space go to the
-    tokenizer whole. Frequent words stay known between calls; the store is
+    to its merge rules. Texts with runs of white space, unusual white space or one of
+    the tokenizer's added tokens go to it whole. Frequent words stay known between calls; the store is
     emptied by halves when it is full.
     """
 
@@ -89,7 +89,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
         self.line = self._whole("\n")
         self.fixed = {"\n": self.line, "\x00": b"", "": self._whole(" ")}
@@ -131,7 +131,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if self.UNUSUAL.search(text):
+        if self.UNUSUAL.search(text) or any(token in text for token in self.added):
             return self._whole(text)
         if len(self.recent) > self.LIMIT:
             self.recent, self.older = dict(self.fixed), self.recent
