@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from weftgraph.llm import phrases
@@ -40,10 +40,23 @@ def _expected(rows, threshold, top):
     return {(lang, place, p.decode(), -a, x, y, whole[lang], -score) for lang, found in ranked.items() for place, (score, a, p, x, y) in enumerate(sorted(found)[:top], 1)}
 
 
-@pytest.mark.parametrize("stretch", [4 << 20, 500])
-def test_collocations(spark, stretch, monkeypatch):
+def test_long_texts_are_cut_between_pieces(monkeypatch):
+    def counted(size):
+        monkeypatch.setattr(phrases, "_STRETCH", size)
+        batch = pa.RecordBatch.from_arrays([pa.array([(t or "").encode() for _, t in TEXTS]), pa.array(range(len(TEXTS)))], ["text", "group_hash"])
+        stretches = list(phrases._stretches(iter([batch])))
+        found = Counter()
+        for part in stretches:
+            _, keys, whole = phrases._phrases(*part, 4)
+            found.update((length, key) for length, (k, w) in enumerate(zip(keys, whole)) for key in k[w].tolist())
+        return len(stretches), found
+
+    one, many = counted(4 << 20), counted(500)
+    assert one[0] == 1 and many[0] > 10 and one[1] == many[1]
+
+
+def test_collocations(spark):
     docs = spark.createDataFrame([(i, text, lang, 1, "w") for i, (lang, text) in enumerate(TEXTS)], SCHEMA).repartition(3)
-    monkeypatch.setattr(phrases, "_STRETCH", stretch)
     found = {tuple(r) for r in phrases.collocations(docs, F.col("lang"), threshold=20, top=60).collect()}
     assert found == _expected(TEXTS, 20, 60)
     assert found and phrases.collocations(docs.where("doc_id < 0"), F.col("lang")).collect() == []

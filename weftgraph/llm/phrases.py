@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -165,12 +166,19 @@ def frequent_phrases(docs: DataFrame, group: Column, text: str = "text", longest
             tables[step] = spark.sparkContext.broadcast(_bit_table(parts, bits))
             step += 1
 
-        table = spark.sparkContext.broadcast(_bit_table(frequent, bits))
-        spelt = stretches.select("text", "group_hash").mapInArrow(_spelling(longest, lambda: table.value), "hash long, group_hash long, phrase string")
-        spelt = spelt.groupBy("hash").agg(F.min("group_hash").alias("group_hash"), F.min("phrase").alias("phrase"))
+        # Most phrases occur in the first stretch; the others only look for what is still missing.
+        missing, spelt = frequent.where("words > 0").select("phrase"), []
+        for part in range(cycle):
+            table = spark.sparkContext.broadcast(_bit_table(missing, bits))
+            texts = stretches.where(F.col("stretch") == part).select("text", "group_hash")
+            texts = texts.mapInArrow(_spelling(longest, lambda table=table: table.value), "hash long, group_hash long, phrase string")
+            texts = texts.groupBy("hash").agg(F.min("group_hash").alias("group_hash"), F.min("phrase").alias("phrase"))
+            spelt.append(saved(texts.join(missing.toDF("hash"), "hash", "left_semi"), "phrase-texts"))
+            missing = saved(missing.join(spelt[-1].select("hash"), F.col("phrase") == F.col("hash"), "left_anti"), "missing")
+            table.unpersist()
         groups = stretches.groupBy("group_hash").agg(F.first("group").alias("group"))
         whole = groups.select(F.col("group_hash").alias("hash"), "group_hash", F.lit(None).cast("string").alias("phrase"))
-        found = frequent.select("words", F.col("phrase").alias("hash"), "n").join(spelt.union(whole), "hash")
+        found = frequent.select("words", F.col("phrase").alias("hash"), "n").join(reduce(DataFrame.union, spelt, whole), "hash")
         return saved(found.join(groups, "group_hash").select("group", "phrase", "words", "n"), "phrases")
 
 
