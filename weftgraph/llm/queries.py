@@ -48,9 +48,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight, chance and copies in a mixture raked over source, language and text form."""
-    docs = documents(spark, folder).withColumn("topic", raking.text_form(F.col("text")))
-    mixed = raking.mixture(docs, MIXTURE)
-    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "copies", "sampled")
+    form = raking.text_form(F.col("text"))
+    mixed = raking.mixture(documents(spark, folder), MIXTURE, {"topic": form})
+    return mixed.select("doc_id", "source", "lang", form.alias("topic"), "mixture.*")
 
 
 def repeated_windows_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Mapping
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.llm.storage import unit_hash
-from weftgraph.sources.tables import saved
+from weftgraph.sources.tables import saved, temporary
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -33,64 +34,114 @@ def text_form(text: Column) -> Column:
     )
 
 
-def rake(cells: DataFrame, temperatures: Mapping[str, float], mass: str = "tokens", tolerance: float = 1e-4, max_sweeps: int = 50) -> DataFrame:
-    """``cells`` with a column ``scale`` that makes the scaled ``mass`` meet every marginal target.
+#: What a marginal aims for: a temperature, or the wanted shares of some of its values.
+Target = float | Mapping[str | None, float]
 
-    ``temperatures`` names the marginal columns. The target share of a value is
-    its present share raised to the column's temperature, made to sum to one: 1
-    keeps the present mixture and 0 makes all values equal. Null is a value like
-    any other. Sweeps end when no share moves by more than ``tolerance`` of itself.
-    A warning names the columns where a share is still over 1 % off its target,
+
+def _target_shares(cells: DataFrame, column: str, target: Target, mass: str) -> DataFrame:
+    """``(_value, _share)`` for each value of ``column``; the shares sum to one."""
+    sums = cells.groupBy(F.col(column).alias("_value")).agg(F.sum(mass).cast("double").alias("_sum"))
+    if isinstance(target, Mapping):
+        rest = 1.0 - sum(target.values())
+        if rest < -1e-9 or min(target.values(), default=0.0) < 0:
+            raise ValueError(f"the shares of {column} must be positive and sum to at most one")
+        given = F.lit(None).cast("double")
+        for value, wanted in target.items():
+            given = F.when(F.col("_value").eqNullSafe(F.lit(value)), F.lit(float(wanted))).otherwise(given)
+        others = sums.where(given.isNull()).agg(F.sum("_sum")).first()[0]
+        share = F.coalesce(given, F.col("_sum") * (max(rest, 0.0) / (others or 1.0)))
+    else:
+        share = F.pow("_sum", F.lit(float(target)))
+    whole = sums.agg(F.sum(share)).first()[0]
+    return sums.select("_value", (share / (whole or 1.0)).alias("_share"))
+
+
+def rake(
+    cells: DataFrame, targets: Mapping[str, Target], mass: str = "tokens", into: str = "scale", tolerance: float = 1e-4, max_sweeps: int = 50
+) -> DataFrame:
+    """``cells`` with a column ``into`` of scales that make the scaled ``mass`` meet every marginal target.
+
+    ``targets`` names the marginal columns. With a number, the target share of a
+    value is its present share raised to that temperature, made to sum to one: 1
+    keeps the present mixture and 0 makes all values equal. With a mapping such
+    as ``{"books": 0.3}`` the named values get these shares, and the others
+    divide the rest as they do now; shares of values that no cell has go to all
+    others in proportion. Null is a value like any other.
+
+    Sweeps end when no scale moves by more than ``tolerance`` of itself. A
+    warning names the columns where a share is still over 1 % off its target,
     as happens where no scales can meet all targets.
     """
-    fitted = cells.withColumn("scale", F.lit(1.0))
-    for column, temperature in temperatures.items():
-        share = cells.groupBy(column).agg(F.pow(F.sum(mass).cast("double"), F.lit(float(temperature))).alias("_share"))
-        whole = share.agg(F.sum("_share")).first()[0]
-        share = share.select(F.col(column).alias("_value"), (F.col("_share") / (whole or 1.0)).alias(f"_{column}_share"))
-        fitted = fitted.join(share, fitted[column].eqNullSafe(share["_value"])).drop("_value")
     total = cells.agg(F.sum(mass)).first()[0] or 0
-    fitted = saved(fitted, "cells")
-    for _ in range(max_sweeps):
-        step = fitted.withColumn("_before", F.col("scale"))
-        for column in temperatures:
-            present = F.sum(F.col(mass) * F.col("scale")).over(Window.partitionBy(column))
-            step = step.withColumn("scale", F.col("scale") * total * F.col(f"_{column}_share") / present)
-        fitted = saved(step, "cells")
-        moved = fitted.agg(F.max(F.abs(F.col("scale") / F.col("_before") - 1))).first()[0]
-        if moved is None or moved <= tolerance:
-            break
-    reached = {c: F.sum(F.col(mass) * F.col("scale")).over(Window.partitionBy(c)) / (F.col(f"_{c}_share") * total) for c in temperatures}
-    errors = fitted.select(*[F.abs(r - 1).alias(c) for c, r in reached.items()]).agg(*[F.max(c).alias(c) for c in reached]).first()
-    missed = [f"{c} by {errors[c]:.1%}" for c in reached if (errors[c] or 0) > 0.01]
-    if missed:
-        warnings.warn(f"shares miss their targets: {', '.join(missed)}", stacklevel=2)
-    return fitted.select(*cells.columns, "scale")
-
-
-def mixture(docs: DataFrame, temperatures: Mapping[str, float], key: str = "doc_id", text: str = "text", seed: int = 7, size: float = 1.0) -> DataFrame:
-    """``docs`` with columns n_tokens, weight, probability, copies and sampled.
-
-    The mixture is expected to hold ``size`` times the tokens of ``docs``.
+    fitted = cells.withColumn(into, F.lit(1.0))
+    for number, (column, target) in enumerate(targets.items()):
+        shares = _target_shares(cells, column, target, mass)
+        fitted = fitted.join(shares, F.col(column).eqNullSafe(F.col("_value"))).drop("_value").withColumnRenamed("_share", f"_share_{number}")
+    scaled = F.sum(F.col(mass) * F.col(into))
+    with ExitStack() as sweeps:
+        fitted = sweeps.enter_context(temporary(fitted, "cells"))
+        for _ in range(max_sweeps):
+            step = fitted.withColumn("_before", F.col(into))
+            for number, column in enumerate(targets):
+                present = step.groupBy(F.col(column).alias("_value")).agg(scaled.alias("_present"))
+                factor = F.when(F.col("_present") > 0, total * F.col(f"_share_{number}") / F.col("_present")).otherwise(0.0)
+                step = step.join(present, F.col(column).eqNullSafe(F.col("_value"))).withColumn(into, F.col(into) * factor).drop("_value", "_present")
+            fitted = sweeps.enter_context(temporary(step, "cells"))
+            moved = fitted.where("_before > 0").agg(F.max(F.abs(F.col(into) / F.col("_before") - 1))).first()[0]
+            fitted = fitted.drop("_before")
+            if moved is None or moved <= tolerance:
+                break
+        missed = []
+        for number, column in enumerate(targets):
+            reached = fitted.groupBy(column, f"_share_{number}").agg(scaled.alias("_reached")).where(f"_share_{number} > 0")
+            error = reached.agg(F.max(F.abs(F.col("_reached") / (F.col(f"_share_{number}") * total) - 1))).first()[0]
+            if (error or 0) > 0.01:
+                missed.append(f"{column} by {error:.1%}")
+        if missed:
+            warnings.warn(f"shares miss their targets: {', '.join(missed)}", stacklevel=2)
+        return saved(fitted.select(*cells.columns, into), "scales")
+
+
+def mixture(
+    docs: DataFrame,
+    targets: Mapping[str, Target],
+    labels: Mapping[str, Column] | None = None,
+    into: str = "mixture",
+    key: str = "doc_id",
+    text: str = "text",
+    seed: int = 7,
+    size: float = 1.0,
+) -> DataFrame:
+    """``docs`` with a column ``into``: struct (n_tokens, weight, probability, copies, sampled).
+
+    ``targets`` is as in :func:`rake`; ``labels`` gives the marginals that are
+    no columns of ``docs``, or that replace one here. All columns of ``docs``
+    stay as they are, whatever their names. The mixture is expected to hold
+    ``size`` times the tokens of ``docs``.
+
     ``weight`` is the expected number of copies, the cell's scale times
     ``size``; ``copies`` is that number rounded up or down by a number drawn
-    from the key and the text, so the same row is always decided alike.
+    from the key and the text, so repeated rows are all decided alike.
     ``sampled`` tells whether there is any copy, and ``probability`` its chance.
-    Texts without words carry no tokens and take the scale of their cell, or 1
-    where the whole cell is empty.
+    Null, empty and blank texts carry no tokens and take the scale of their
+    cell, or 1 where the whole cell is empty. An empty table gives an empty one.
     """
-    counted = docs.withColumn("n_tokens", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-    names = list(temperatures)
-    cells = counted.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"))
-    scaled = rake(saved(cells.where("tokens > 0"), "cells"), temperatures).select(*[F.col(c).alias(f"_cell_{c}") for c in names], F.col("scale").alias("_scale"))
-    same = [counted[c].eqNullSafe(scaled[f"_cell_{c}"]) for c in names]
-    weight = F.coalesce(F.col("_scale"), F.lit(1.0)) * size
-    drawn = unit_hash(key, F.xxhash64(text), seed=seed) < F.col("weight") - F.floor("weight")
-    return (
-        counted.join(scaled, same, "left")
-        .withColumn("weight", weight)
-        .withColumn("probability", F.least("weight", F.lit(1.0)))
-        .withColumn("copies", (F.floor("weight") + drawn.cast("int")).cast("int"))
-        .withColumn("sampled", F.col("copies") > 0)
-        .drop("_scale", *[f"_cell_{c}" for c in names])
+    marginals = {name: (labels or {}).get(name, F.col(name)) for name in targets}
+    tokens = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    drawn = unit_hash(key, F.xxhash64(text), seed=seed)
+    rows = docs.select(F.struct("*").alias("_row"), F.struct(*[c.alias(n) for n, c in marginals.items()]).alias("_cell"), tokens.alias("_tokens"), drawn.alias("_drawn"))
+    cells = rows.groupBy("_cell").agg(F.sum("_tokens").alias("_tokens")).where("_tokens > 0").select("_cell.*", "_tokens")
+    scaled = rake(saved(cells, "cells"), targets, "_tokens", "_scale")
+    scaled = scaled.select(F.struct(*targets).alias("_scaled"), "_scale")
+    weight = F.coalesce("_scale", F.lit(1.0)) * size
+    copies = (F.floor(weight) + (F.col("_drawn") < weight - F.floor(weight)).cast("int")).cast("int")
+    decided = F.struct(
+        F.col("_tokens").alias("n_tokens"),
+        weight.alias("weight"),
+        F.least(weight, F.lit(1.0)).alias("probability"),
+        copies.alias("copies"),
+        (copies > 0).alias("sampled"),
     )
+    # The cells are few beside the documents, but their number is unbounded: Spark picks the join by their size.
+    placed = rows.join(scaled, F.col("_cell").eqNullSafe(F.col("_scaled")), "left")
+    return placed.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c != into], decided.alias(into))
