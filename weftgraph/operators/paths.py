@@ -12,8 +12,8 @@ Scale notes: the edges are shuffled once into the salted layout, keyed by the
 endpoint the frontier leaves from; the label table holds one row per
 ``(group, vertex)`` and is checkpointed in the shared folder every round, so
 each round shuffles only vertex-sized data: the frontier, the candidate
-labels (merged per vertex before they move) and the label table. Rounds are also saved as tables so a
-stopped job can resume. No path or frontier is collected to the driver; the
+labels (merged per vertex before they move) and the label table. Given a
+``state_dir``, rounds are also saved as tables so that a stopped job can resume. No path or frontier is collected to the driver; the
 driver only learns how many labels changed.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import EdgeLayout, build_layout
 from weftgraph.operators.rounds import RoundStore, cut_lineage, edge_identity
-from weftgraph.session import ensure_checkpoint_dir, run_dir, shuffle_partitions
+from weftgraph.session import ensure_checkpoint_dir, shuffle_partitions
 
 INF = float("inf")
 
@@ -60,7 +60,7 @@ def _relax(
     with_path: bool,
     max_rounds: int | None,
     round_limit: int | None,
-    store: RoundStore,
+    store: RoundStore | None,
     partitions: int,
     save_every: int = 4,
 ) -> DataFrame:
@@ -74,7 +74,7 @@ def _relax(
     ensure_checkpoint_dir(spark)
     keys = ([group] if group else []) + ["id"]
     labels = ["dist", "hops"] + (["path"] if with_path else [])
-    start = store.latest() or 0
+    start = (store.latest() or 0) if store else 0
     if start:
         state = store.load(start, "labels")
     else:
@@ -136,7 +136,7 @@ def _relax(
             n_changed = stats["n"]
         else:
             n_changed = 0 if changed.isEmpty() else 1
-        if r % save_every == 0 or n_changed == 0:
+        if store and (r % save_every == 0 or n_changed == 0):
             store.save(r, {"labels": state})
         if n_changed == 0:
             break
@@ -145,11 +145,11 @@ def _relax(
     return state.drop("round")
 
 
-def _fresh_store(edges: DataFrame, state_dir: str | None, name: str, fingerprint: str) -> RoundStore:
-    if state_dir:
-        fingerprint = f"{fingerprint} {edge_identity(edges)}"
-    spark = edges.sparkSession
-    return RoundStore(spark, state_dir or run_dir(spark, name), fingerprint)
+def _round_store(edges: DataFrame, state_dir: str | None, fingerprint: str) -> RoundStore | None:
+    """Where rounds are saved for a later run; nowhere without a ``state_dir``, as no run could find them."""
+    if not state_dir:
+        return None
+    return RoundStore(edges.sparkSession, state_dir, f"{fingerprint} {edge_identity(edges)}")
 
 
 def shortest_paths(
@@ -177,7 +177,7 @@ def shortest_paths(
     limit = None
     if allow_negative:
         limit = targets.count() + 1
-    store = _fresh_store(graph.edges, state_dir, "paths", f"paths source={source} weight={weight} path={with_path}")
+    store = _round_store(graph.edges, state_dir, f"paths source={source} weight={weight} path={with_path}")
     out = _relax(layout, targets, seeds, group=None, with_path=with_path, max_rounds=None,
                  round_limit=limit, store=store, partitions=parts)
     dist = F.coalesce(F.col("dist"), F.lit(INF)).alias("dist")
@@ -220,8 +220,8 @@ def multi_source_distances(
                                            F.lit(None).cast("int").alias("hops")), layout)
     targets = ids.select(F.explode(F.array(*[F.lit(s).cast("bigint") for s in src_list])).alias("source"), "id")
     seeds = targets.filter(F.col("source") == F.col("id"))
-    store = _fresh_store(
-        graph.edges, state_dir, "multi-source",
+    store = _round_store(
+        graph.edges, state_dir,
         f"multi sources={src_list} weight={weight} reverse={reverse} max={max_rounds}",
     )
     out = _relax(layout, targets, seeds, group="source", with_path=False, max_rounds=max_rounds,
@@ -268,10 +268,8 @@ def transitive_closure(edges: DataFrame, partitions: int | None = None) -> DataF
     """``(src, dst)`` for every pair joined by a directed path of one or more edges.
 
     Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge, and drops pairs already known. Every round's
-    new pairs are checkpointed with their hash partitioning on ``(src, dst)``,
-    so the checks against earlier rounds are co-partitioned anti-joins and
-    the known pairs are never shuffled again.
+    previous round by one edge, and drops pairs already known. Each round
+    shuffles all known pairs once more to find the new ones among them.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
