@@ -49,3 +49,13 @@ def test_resumed_ranks_stop_at_the_round_asked_for(spark):
 def test_integers_end_where_the_text_ends(spark):
     texts = spark.createDataFrame([("42",), ("42\r",), ("42\n",)], "t string")
     assert [r[0] for r in texts.select(strict_long(F.col("t"))).collect()] == [42, None, None]
+
+
+def test_routes_from_files_leave_out_negative_edges(spark, tmp_path):
+    # Made-up files: the negative self-loop and the negative edge are deliberate errors.
+    edges = ["17\t5\t4", "5\t5\t-4", "5\t376\t3", "17\t376\t9", "17\t67123\t-1", "no edge"]
+    for name, lines in {"coauthor_lines": edges, "author_lines": ["Ann\t17", "Bo\tx"]}.items():
+        spark.createDataFrame([(line,) for line in lines], "line string").write.parquet(f"{tmp_path}/{name}.parquet")
+    got = files.author_paths_from_files(spark, str(tmp_path), targets=(376, 67123, 376, 8), out_dir=f"{tmp_path}/out")
+    assert {r["author_id"]: (r["dist"], r["path"]) for r in got.collect()} == {376: (7.0, [17, 5, 376]), 67123: (float("inf"), [])}
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/negative_edges").collect()} == {(5, 5, -4), (17, 67123, -1)}

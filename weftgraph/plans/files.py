@@ -80,16 +80,18 @@ def influential_authors_from_files(spark: SparkSession, folder: str, out_dir: st
 
 
 def author_paths_from_files(
-    spark: SparkSession, folder: str, source: int = 17, targets: Sequence[int] = (42, 101, 230, 333),
+    spark: SparkSession, folder: str, source: int = 17, targets: Sequence[int] = (67123, 376),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Parse both raw files, then least-weight routes from ``source`` to the targets.
 
-    The parsed weights may be negative; the job fails on a reachable negative cycle.
+    Negative weights are errors in the file: those edges are written to a table
+    of their own, and no route uses them. Their endpoints stay vertices.
     """
     out = out_dir or run_dir(spark, "paths-files")
     _, g = _file_graph(spark, folder, out)
-    sp = shortest_paths(g, source, allow_negative=True)
+    publish(spark, g.edges.where("weight < 0"), "paths-files", out, "negative_edges")
+    sp = shortest_paths(Graph(g.vertices, g.edges.where("weight >= 0")), source)
     return reports.lookup(sp, targets).withColumnRenamed("id", "author_id")
 
 
