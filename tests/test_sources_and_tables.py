@@ -144,3 +144,9 @@ def test_top_vertex_and_sort(spark):
     assert [tuple(r) for r in reports.top_vertex(df).collect()] == [(1, 2.0)]
     assert [r["id"] for r in reports.sort_by_rank(df).collect()] == [1, 3, 2]
     assert reports.top_vertex(df.limit(0)).count() == 0
+
+
+def test_each_line_is_split_only_once(spark):
+    for parse in (parse_author_lines, parse_edge_lines, parse_follower_lines, parse_user_lines):
+        rows, _ = parse(_lines(spark, ["1\t2\t3"]))
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

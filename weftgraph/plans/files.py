@@ -21,7 +21,7 @@ from weftgraph.plans.coauthor import influential_report
 from weftgraph.session import run_dir
 from weftgraph.sources.adjacency import adjacency_lines, parse_adjacency_lines
 from weftgraph.sources.buckets import store_by_source, stored_by_source
-from weftgraph.sources.tables import read_table
+from weftgraph.sources.tables import read_table, saved
 from weftgraph.sources.text import parse_delimited_edges, parse_follower_lines, parse_user_lines, read_edge_list, read_lines
 
 
@@ -102,7 +102,7 @@ def degrees_from_text_files(spark: SparkSession, folder: str, out_dir: str | Non
     """
     pairs = coauthor_edges(spark, folder).select("src", "dst")
     path = publish_lines(spark, pairs.select(F.format_string("%d %d", "src", "dst").alias("line")), "edge-files", out_dir)
-    loaded = read_edge_list(spark, path).edges.select("src", "dst")
+    loaded = saved(read_edge_list(spark, path).edges.select("src", "dst"), "loaded-edges")
     if edge_identity(loaded) != edge_identity(pairs):
         raise ValueError(f"the edges read from {path} differ from the table's")
     ends = loaded.select(F.explode(F.array(F.struct(F.col("src").alias("vertex_id"), F.lit(1).alias("out")), F.struct(F.col("dst").alias("vertex_id"), F.lit(0).alias("out")))).alias("e"))

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.functions.parsing import strict_long, trim_chars
+from weftgraph.functions.parsing import strict_long, trim_chars, with_parsed
 
 # Characters removed around numeric fields of the tab-separated files.
 _FIELD_BLANKS = " \t\r"
@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None
 
 
 def _split(lines: DataFrame, col: str, pattern: str) -> DataFrame:
-    return lines.withColumn("_f", F.split(F.col(col), pattern, -1))
+    return with_parsed(lines, _f=F.split(F.col(col), pattern, -1))
 
 
 def _quarantine(df: DataFrame, col: str, reason: Column) -> DataFrame:
@@ -43,7 +43,7 @@ def parse_author_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame,
     df = _split(lines, col, "\t")
     n = F.size("_f")
     raw_id = F.when(n >= 2, trim_chars(F.col("_f")[1], _FIELD_BLANKS))
-    df = df.withColumn("_id", strict_long(raw_id))
+    df = with_parsed(df, _id=strict_long(raw_id))
     reason = (
         F.when(n < 2, F.lit("too_few_fields"))
         .when(F.col("_id").isNull(), F.lit("bad_id"))
@@ -65,7 +65,7 @@ def parse_edge_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, Da
     parsed = [
         strict_long(F.when(n >= 3, trim_chars(F.col("_f")[i], _FIELD_BLANKS))) for i in range(3)
     ]
-    df = df.withColumns({"_s": parsed[0], "_d": parsed[1], "_w": parsed[2]})
+    df = with_parsed(df, _s=parsed[0], _d=parsed[1], _w=parsed[2])
     reason = (
         F.when(n < 3, F.lit("too_few_fields"))
         .when(F.col("_s").isNull(), F.lit("bad_src"))
@@ -88,16 +88,9 @@ def parse_follower_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame
     line = F.col(col)
     skipped = (line == "") | line.startswith("#")
     tokens = F.split(trim_chars(line, " \t"), "[ \t]+", -1)
-    df = lines.filter(~skipped).withColumn(
-        "_t", F.when(trim_chars(line, " \t") == "", F.array()).otherwise(tokens)
-    )
+    df = with_parsed(lines.filter(~skipped), _t=F.when(trim_chars(line, " \t") == "", F.array()).otherwise(tokens))
     n = F.size("_t")
-    df = df.withColumns(
-        {
-            "_s": strict_long(F.when(n >= 2, F.col("_t")[0])),
-            "_d": strict_long(F.when(n >= 2, F.col("_t")[1])),
-        }
-    )
+    df = with_parsed(df, _s=strict_long(F.when(n >= 2, F.col("_t")[0])), _d=strict_long(F.when(n >= 2, F.col("_t")[1])))
     reason = (
         F.when(n < 2, F.lit("too_few_tokens"))
         .when(F.col("_s").isNull(), F.lit("bad_src"))
@@ -117,7 +110,7 @@ def parse_user_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, Da
     """
     df = _split(lines, col, ",")
     n = F.size("_f")
-    df = df.withColumn("_id", strict_long(F.when(n >= 2, trim_chars(F.col("_f")[0], " \t"))))
+    df = with_parsed(df, _id=strict_long(F.when(n >= 2, trim_chars(F.col("_f")[0], " \t"))))
     reason = (
         F.when(n < 2, F.lit("too_few_fields"))
         .when(F.col("_id").isNull(), F.lit("bad_id"))
@@ -135,10 +128,10 @@ def parse_vertex_lines(
     tabs and carriage returns must be a 64-bit integer; the name field is kept
     unchanged. Both files of the co-author and follower data are this shape,
     with opposite field orders."""
-    df = lines.withColumn("_f", F.split(F.col(col), re.escape(sep), -1))
+    df = _split(lines, col, re.escape(sep))
     n = F.size("_f")
     need = max(id_field, name_field) + 1
-    df = df.withColumn("_id", strict_long(F.when(n >= need, trim_chars(F.col("_f")[id_field], _FIELD_BLANKS))))
+    df = with_parsed(df, _id=strict_long(F.when(n >= need, trim_chars(F.col("_f")[id_field], _FIELD_BLANKS))))
     reason = F.when(n < need, F.lit("too_few_fields")).when(F.col("_id").isNull(), F.lit("bad_id"))
     rows = df.filter(reason.isNull()).select(F.col("_id").alias("id"), F.col("_f")[name_field].alias("name"))
     return rows, _quarantine(df, col, reason)
@@ -170,7 +163,7 @@ def parse_delimited_edges(
     lines: DataFrame, sep: str = "\t", weight_field: int | None = None, default_weight: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Delimited ``src``, ``dst`` lines into ``(src, dst, weight)``; by default the weight is never read."""
-    df = lines.withColumn("_f", F.split(F.col("line"), re.escape(sep), -1))
+    df = _split(lines, "line", re.escape(sep))
     n = F.size("_f")
     need = 2 if weight_field is None else max(2, weight_field) + 1
     vals = {
@@ -181,7 +174,7 @@ def parse_delimited_edges(
         vals["_w"] = F.lit(default_weight).cast("bigint")
     else:
         vals["_w"] = strict_long(F.when(n >= need, trim_chars(F.col("_f")[weight_field], _FIELD_BLANKS)))
-    df = df.withColumns(vals)
+    df = with_parsed(df, **vals)
     reason = (
         F.when(n < need, F.lit("too_few_fields"))
         .when(F.col("_s").isNull(), F.lit("bad_src"))
