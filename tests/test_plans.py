@@ -71,3 +71,12 @@ def test_hot_keys_are_few(spark):
         lay = build_layout(e.select("src", "dst"), "src", "dst", partitions=parts)
         assert lay.split.count() < parts
         lay.unpersist()
+
+
+def test_a_round_looks_up_each_source_once(spark):
+    e = spark.createDataFrame([(1, i % 3) for i in range(90)] + [(i, 1) for i in range(2, 50)], "src long, dst long")
+    layout = rank_layout(e, 4)
+    rows = layout.edges.where("src = 1").collect()
+    assert len(rows) <= layout.partitions + 1  # one list for each task that holds a part of the hub
+    assert sorted(v for r in rows for v in r["dst"]) == [0, 1, 2] and {r["share"] for r in rows} == {30 / 90}
+    layout.unpersist()

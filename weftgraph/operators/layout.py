@@ -94,6 +94,7 @@ def build_layout(
     partitions: int | None = None,
     aggs: dict[str, Column] | None = None,
     with_degree: bool = False,
+    shares: bool = False,
     min_split_rows: int = 1,
     level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
 ) -> EdgeLayout:
@@ -102,6 +103,8 @@ def build_layout(
     With ``aggs``, parallel edges of one ``(key, other)`` pair become one row
     of those aggregates (in the same shuffle); otherwise every edge row stays.
     ``with_degree`` adds ``_deg``, the number of edge rows with that key.
+    With ``shares``, ``other`` becomes a list of the endpoints that have an equal
+    ``share`` of the key's edge rows; no list is longer than a partition's rows.
     """
     deg = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = deg.agg(F.sum("_n")).first()[0] or 0
@@ -123,14 +126,19 @@ def build_layout(
     if hot_keys:
         kept = kept.join(F.broadcast(split), F.col(key) == F.col("_hk"), "left").drop("_hk")
         kept = kept.withColumn(SALT, F.coalesce(F.pmod(F.xxhash64(F.col(other)), F.col("_nsalt")), F.lit(0)).cast("int")).drop("_nsalt")
-        if aggs or with_degree:
+        if aggs or with_degree or shares:
             aggs["_hdeg"] = F.max("_hdeg")
-    if with_degree:
+    if with_degree or shares:
         aggs["_rows"] = F.count(F.lit(1))
     kept = kept.repartition(partitions, *by)
     if aggs:
         kept = kept.groupBy(*by, other).agg(*[c.alias(n) for n, c in aggs.items()])
-    if with_degree:
+    if shares:
+        lists = [F.collect_list(other).alias(other)] + ([F.max("_hdeg").alias("_hdeg")] if hot_keys else [])
+        kept = kept.groupBy(*by, "_rows").agg(*lists)
+        own = F.sum(F.col("_rows") * F.size(other)).over(Window.partitionBy(*by))
+        kept = kept.withColumn("share", F.col("_rows") / (F.coalesce("_hdeg", own) if hot_keys else own)).drop("_rows")
+    elif with_degree:
         own = F.sum("_rows").over(Window.partitionBy(*by))
         kept = kept.withColumn("_deg", F.coalesce("_hdeg", own) if hot_keys else own).drop("_rows")
     else:

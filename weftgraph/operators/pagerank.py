@@ -8,7 +8,7 @@ rank reaching a vertex without out-edges is not passed on, and nothing is
 normalised unless asked.
 
 Scale notes: the edges are shuffled once into a salted layout keyed by source
-(parallel edges merged into one row with a multiplicity), and each round only
+(out-neighbours in lists, so a round looks up each source once), and each round only
 the rank table and the partially aggregated sums move. Ranks are kept only for vertices with in-edges; every
 other vertex is at ``reset`` after the first round, so it needs no row. Rounds
 are saved under the shared folder, which cuts the lineage and lets a stopped
@@ -17,7 +17,7 @@ job resume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.operators.graph import Graph
@@ -27,21 +27,23 @@ from weftgraph.session import ensure_checkpoint_dir, run_dir
 
 
 def rank_layout(edges: DataFrame, partitions: int | None = None, min_split_rows: int = 1) -> EdgeLayout:
-    """Edges by source, parallel edges merged, with ``share = multiplicity / outdeg(src)``."""
-    lay = build_layout(
+    """Out-neighbours by source, those that get the same ``share`` of its rank in one list ``dst``.
+
+    Parallel edges count: ``share`` is the number of edge rows to a neighbour over all rows of the source.
+    """
+    return build_layout(
         edges.select("src", "dst"),
         key="src",
         other="dst",
         partitions=partitions,
-        aggs={"mult": F.count(F.lit(1))},
-        with_degree=True,
         min_split_rows=min_split_rows,
+        shares=True,
     )
-    return lay
 
 
-def _share():
-    return F.col("mult") / F.col("_deg")
+def _sent(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """``(dst, name)``: what each out-neighbour gets of ``value``."""
+    return rows.select((value * F.col("share")).alias(name), F.explode("dst").alias("dst"))
 
 
 def pagerank(
@@ -80,10 +82,10 @@ def pagerank(
     for i in rounds:
         default = initial if i == 0 else reset
         if ranks is None:
-            contrib = layout.edges.select("dst", (_share() * F.lit(default)).alias("c"))
+            contrib = _sent(layout.edges, F.lit(default), "c")
         else:
             joined = layout.join_on_key(ranks, "id", how="left")
-            contrib = joined.select("dst", (F.coalesce("rank", F.lit(default)) * _share()).alias("c"))
+            contrib = _sent(joined, F.coalesce("rank", F.lit(default)), "c")
         ranks = contrib.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("rank")
         )
@@ -138,13 +140,13 @@ def pagerank_until_converged(
         if k == 0:
             if not reset > tol:
                 break
-            msgs = layout.edges.select("dst", (_share() * F.lit(reset)).alias("m"))
+            msgs = _sent(layout.edges, F.lit(reset), "m")
         else:
             senders = deltas[-1].filter(F.col("delta") > F.lit(tol))
             if senders.isEmpty():
                 break
             joined = layout.join_on_key(senders, "id", how="inner")
-            msgs = joined.select("dst", (F.col("delta") * _share()).alias("m"))
+            msgs = _sent(joined, F.col("delta"), "m")
         new = msgs.groupBy(F.col("dst").alias("id")).agg((F.lit(1.0 - reset) * F.sum("m")).alias("delta"))
         k += 1
         deltas.append(store.save(k, {"delta": new}, keep=10**9)["delta"])
