@@ -11,6 +11,7 @@ from tests import brute
 from tests.conftest import data_dir
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.rank_upkeep import TOLERANCE, rank_state, updated_ranks
+from weftgraph.operators import reach_estimates
 from weftgraph.operators.reach_estimates import people_within
 from weftgraph.operators.reachability import reach_index, reachable
 from weftgraph.plans import updates
@@ -59,6 +60,21 @@ def test_people_within_steps(spark):
             assert r["people"] == pytest.approx(len(seen) - 1, rel=0.15, abs=1e-3)
 
 
+def test_united_sketches_are_neither_sorted_nor_sent(spark, monkeypatch):
+    plans, heard = [], reach_estimates._heard
+
+    def noted(dealt, sketches):
+        found = heard(dealt, sketches)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(reach_estimates, "_heard", noted)
+    people_within(spark.createDataFrame(_pairs(300, 100, 5), "src long, dst long"), 2)
+    above_join = plans[0].split("HashJoin")[0]
+    assert "SortAggregate" in above_join and "Exchange" not in above_join and " Sort " not in above_join
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"  # the caller's session is as it was
+
+
 def test_busiest_moments_replayed(spark):
     folder = data_dir("sf0.001")
     log = {r["update_id"]: r for r in read_table(spark, folder, "edge_updates").collect()}
