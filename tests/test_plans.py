@@ -7,8 +7,9 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import build_layout
-from weftgraph.operators.pagerank import rank_layout
+from weftgraph.operators.pagerank import pagerank, rank_layout
 from weftgraph.plans import coauthor, follower, text, updates
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -80,3 +81,19 @@ def test_a_round_looks_up_each_source_once(spark):
     assert len(rows) <= layout.partitions + 1  # one list for each task that holds a part of the hub
     assert sorted(v for r in rows for v in r["dst"]) == [0, 1, 2] and {r["share"] for r in rows} == {30 / 90}
     layout.unpersist()
+
+
+def _is_stored(df):
+    """Whether ``df`` only reads a table, so that reading it again computes nothing."""
+    return df._jdf.queryExecution().optimizedPlan().children().isEmpty()
+
+
+def test_change_log_is_merged_once_for_all_passes(spark):
+    folder = data_dir("sf0.001")
+    assert not _is_stored(updates.merged_edges(spark, folder))
+    assert _is_stored(updates._updated_graph(spark, folder).edges)
+
+
+def test_ranks_are_computed_once_for_all_reports(spark):
+    e = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 3)], "src long, dst long")
+    assert _is_stored(pagerank(Graph.from_edges(e), iterations=7))
