@@ -11,6 +11,7 @@ from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import build_layout
 from weftgraph.operators.pagerank import pagerank, rank_layout
 from weftgraph.plans import coauthor, follower, text, updates
+from weftgraph.plans.common import follower_graph
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -97,3 +98,8 @@ def test_change_log_is_merged_once_for_all_passes(spark):
 def test_ranks_are_computed_once_for_all_reports(spark):
     e = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 3)], "src long, dst long")
     assert _is_stored(pagerank(Graph.from_edges(e), iterations=7))
+
+
+def test_follower_lines_are_parsed_once_for_all_passes(spark):
+    graph = follower_graph(spark, data_dir("sf0.001"))
+    assert _is_stored(graph.edges) and _is_stored(graph.with_saved_vertices().vertices)
