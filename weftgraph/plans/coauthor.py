@@ -318,14 +318,14 @@ def landmark_hops(spark: SparkSession, folder: str, landmarks: Sequence[int] = (
 
 def landmark_map(spark: SparkSession, folder: str, landmarks: Sequence[int] = (17, 42)) -> DataFrame:
     """Per vertex, a map from reachable landmark to hop count (empty if none)."""
-    g = coauthor_graph(spark, folder)
+    g = coauthor_graph(spark, folder).with_saved_vertices()
     m = _landmark_map(g, landmark_distances(g, landmarks))
     return m.withColumnRenamed("id", "author_id")
 
 
 def undirected_landmarks(spark: SparkSession, folder: str, landmarks: Sequence[int] = (1, 4)) -> DataFrame:
     """Hop maps to landmarks with every edge taken both ways; vertices are the endpoints."""
-    g = Graph.from_edges(symmetrize(coauthor_edges(spark, folder).select("src", "dst")))
+    g = Graph.from_edges(symmetrize(coauthor_edges(spark, folder).select("src", "dst"))).with_saved_vertices()
     m = _landmark_map(g, landmark_distances(g, landmarks))
     return m.withColumnRenamed("id", "author_id")
 
