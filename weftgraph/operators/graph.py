@@ -26,9 +26,11 @@ def endpoint_ids(edges: DataFrame) -> DataFrame:
 class Graph:
     """An immutable pair of DataFrames: ``vertices(id, ...)`` and ``edges(src, dst, ...)``."""
 
-    def __init__(self, vertices: DataFrame, edges: DataFrame):
+    def __init__(self, vertices: DataFrame, edges: DataFrame, listed: DataFrame | None = None):
+        """``listed(id)``, if given, are ids that make up all vertices together with the endpoints of the edges."""
         self.vertices = vertices
         self.edges = edges
+        self._listed = listed
 
     # ----------------------------------------------------------- construction
     @classmethod
@@ -57,12 +59,13 @@ class Graph:
             if a in defaults:
                 c = F.coalesce(c, F.lit(defaults[a]))
             cols.append(c.alias(a))
-        return cls(out.select(*cols), edges)
+        return cls(out.select(*cols), edges, vertices.select("id"))
 
     @classmethod
     def from_edges(cls, edges: DataFrame, default: object = 1) -> "Graph":
         """A graph whose vertices are the distinct endpoints, each with ``attr = default``."""
-        return cls(endpoint_ids(edges).withColumn("attr", F.lit(default)), edges)
+        none = edges.select(F.col("src").alias("id")).where(F.lit(False))
+        return cls(endpoint_ids(edges).withColumn("attr", F.lit(default)), edges, none)
 
     @classmethod
     def from_rows(
@@ -85,7 +88,7 @@ class Graph:
 
     def with_saved_vertices(self) -> "Graph":
         """The same graph, its vertices written once, for jobs that would look them up in the edges several times."""
-        return Graph(saved(self.vertices, "vertices"), self.edges)
+        return Graph(saved(self.vertices, "vertices"), self.edges, self._listed)
 
     def release(self) -> None:
         """Give up what :meth:`cache` keeps."""
@@ -95,6 +98,14 @@ class Graph:
     def vertex_ids(self) -> DataFrame:
         return self.vertices.select("id")
 
+    def listed_ids(self) -> DataFrame:
+        """Ids, some perhaps repeated, that hold every vertex without edges: jobs that go through all edges meet the others there."""
+        return self.vertex_ids() if self._listed is None else self._listed
+
+    def only_vertices(self, rows: DataFrame) -> DataFrame:
+        """``rows(id, ...)`` of vertices and endpoints without those of endpoints that are no vertices."""
+        return rows.join(self.vertex_ids(), "id", "left_semi") if self._listed is None else rows
+
     def out_degrees(self, include_zero: bool = True) -> DataFrame:
         """``(id, out_degree)``: every edge row with that source, repeats included."""
         deg = self.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
@@ -119,7 +130,7 @@ class Graph:
 
     def symmetrize(self) -> "Graph":
         """Every edge plus its reverse, nothing merged (a narrow transformation)."""
-        return Graph(self.vertices, symmetrize(self.edges))
+        return Graph(self.vertices, symmetrize(self.edges), self._listed)
 
     def triplets(self) -> DataFrame:
         """Each edge with the attributes of both endpoints: ``src``, ``edge``, ``dst`` structs."""
