@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from weftgraph.operators.graph import Graph
 from weftgraph.operators.layout import build_layout
-from weftgraph.operators.pagerank import pagerank, rank_layout
+from weftgraph.operators.pagerank import pagerank, pagerank_until_converged, rank_layout
 from weftgraph.plans import coauthor, follower, text, updates
 from weftgraph.plans.common import follower_graph
 
@@ -98,6 +98,7 @@ def test_change_log_is_merged_once_for_all_passes(spark):
 def test_ranks_are_computed_once_for_all_reports(spark):
     e = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 3)], "src long, dst long")
     assert _is_stored(pagerank(Graph.from_edges(e), iterations=7))
+    assert _is_stored(pagerank_until_converged(Graph.from_edges(e)))
 
 
 def test_follower_lines_are_parsed_once_for_all_passes(spark):

@@ -14,7 +14,8 @@ rounds the ranks are saved, which cuts the lineage and, given a folder, lets a s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.operators.blocks import EdgeBlocks
@@ -40,9 +41,8 @@ def rank_layout(edges: DataFrame, partitions: int | None = None, min_split_rows:
     )
 
 
-def _sent(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """``(dst, name)``: what each out-neighbour gets of ``value``."""
-    return rows.select((value * F.col("share")).alias(name), F.explode("dst").alias("dst"))
+#: Rounds of a search for the final ranks between two looks at whether it has ended.
+CHAINED = 10
 
 
 def pagerank(
@@ -111,36 +111,27 @@ def pagerank_until_converged(
     nothing is sent.
     """
     spark = graph.edges.sparkSession
+    ensure_checkpoint_dir(spark)
     store = RoundStore(
-        spark, state_dir or run_dir(spark, "pagerank-converged"), f"pagerank-delta reset={reset!r} tol={tol!r}" + (f" {edge_identity(graph.edges)}" if state_dir else "")
+        spark,
+        state_dir or run_dir(spark, "pagerank-converged"),
+        f"pagerank-converged reset={reset!r} tol={tol!r}" + (f" {edge_identity(graph.edges)}" if state_dir else ""),
     )
-    layout = rank_layout(graph.edges, partitions)
-    start = store.latest() or 0
-    deltas = [store.load(k, "delta") for k in range(1, start + 1)]
-    k = start
-    while max_rounds is None or k < max_rounds:
-        if k == 0:
-            if not reset > tol:
-                break
-            msgs = _sent(layout.edges, F.lit(reset), "m")
-        else:
-            senders = deltas[-1].filter(F.col("delta") > F.lit(tol))
-            if senders.isEmpty():
-                break
-            joined = layout.join_on_key(senders, "id", how="inner")
-            msgs = _sent(joined, F.col("delta"), "m")
-        new = msgs.groupBy(F.col("dst").alias("id")).agg((F.lit(1.0 - reset) * F.sum("m")).alias("delta"))
-        k += 1
-        deltas.append(store.save(k, {"delta": new}, keep=10**9)["delta"])
-    out = graph.vertex_ids()
-    if deltas:
-        acc = deltas[0]
-        for d in deltas[1:]:
-            acc = acc.unionByName(d)
-        acc = acc.groupBy("id").agg(F.sum("delta").alias("_extra"))
-        out = out.join(acc, "id", "left")
-        rank = F.lit(reset) + F.coalesce("_extra", F.lit(0.0))
-    else:
-        rank = F.lit(reset)
-    layout.unpersist()
-    return out.select("id", rank.alias("rank"))
+
+    def take(kept: np.ndarray, total: np.ndarray) -> np.ndarray:
+        delta = (1.0 - reset) * total
+        return np.stack([kept[0] + delta, np.where(delta > tol, delta, 0.0)])
+
+    blocks = EdgeBlocks(graph, partitions)
+    done = store.latest(at_most=max_rounds) or 0
+    known = store.load(done, "state") if done else None
+    state = blocks.start(reset, reset if reset > tol and not done else 0.0, known=known)
+    # Rounds after the last change send nothing and leave the ranks as they are.
+    while (max_rounds is None or done < max_rounds) and not state.where("active > 0").isEmpty():
+        rounds = CHAINED if max_rounds is None else min(CHAINED, max_rounds - done)
+        state, done = cut_lineage(blocks.after(state, take, rounds)), done + rounds
+        if state_dir:
+            store.save(done, {"state": blocks.values(state, "rank", "delta")})
+    out = saved(graph.only_vertices(blocks.values(state, "rank")), "ranks")
+    blocks.unpersist()
+    return out
